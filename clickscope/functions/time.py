@@ -53,3 +53,20 @@ def wallclock_seconds(ts: Column | str) -> Column:
 def ntz_literal(text: str) -> Column:
     """A ``TIMESTAMP_NTZ`` constant from its text form; exact and zone-free."""
     return F.lit(text).cast("timestamp_ntz")
+
+
+def as_instant(ts: Column | str) -> Column:
+    """The wall-clock time read as a UTC instant (``TIMESTAMP``), by arithmetic only.
+
+    Event-time watermarks need ``TIMESTAMP``; this keeps bins and lateness in
+    wall-clock terms whatever the session time zone is.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_seconds(wallclock_seconds(ts))
+
+
+def wallclock_of(instant: Column | str) -> Column:
+    """Inverse of :func:`as_instant`: the ``TIMESTAMP_NTZ`` wall-clock reading."""
+    instant = F.col(instant) if isinstance(instant, str) else instant
+    secs = F.unix_micros(instant) / 1_000_000
+    return ntz_literal("1970-01-01 00:00:00") + F.make_dt_interval(secs=secs.cast("decimal(20,6)"))

@@ -22,6 +22,26 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     return max(8, 4 * parts)
 
 
+def add_range_bucket(df: DataFrame, key: Column, name: str, buckets: int | None = None,
+                     rel_error: float = 0.001) -> DataFrame:
+    """Add ``name``: the index of the quantile range of ``key`` holding each row.
+
+    Ranges ascend with ``key``; null keys get the last index.  Only the range
+    boundaries (one per bucket) reach the driver.
+    """
+    nb = _bucket_count(df, buckets)
+    keyed = df.withColumn("_rb_key", key.cast("double"))
+    bounds = keyed.approxQuantile("_rb_key", [i / nb for i in range(1, nb)], rel_error) if nb > 1 else []
+    inner = sorted({b for b in bounds if b is not None and b not in (float("-inf"), float("inf"))})
+    if not inner:
+        return keyed.withColumn(name, F.when(F.col("_rb_key").isNull(), F.lit(1.0))
+                                .otherwise(F.lit(0.0))).drop("_rb_key")
+    splits = [float("-inf")] + inner + [float("inf")]
+    filled = keyed.withColumn("_rb_key", F.coalesce(F.col("_rb_key"), F.lit(float("nan"))))
+    return Bucketizer(splits=splits, inputCol="_rb_key", outputCol=name,
+                      handleInvalid="keep").transform(filled).drop("_rb_key")
+
+
 def with_ordinal(df: DataFrame, order: list[Column], key: Column, name: str = "ordinal",
                  buckets: int | None = None, total_col: str | None = None,
                  rel_error: float = 0.001) -> DataFrame:

@@ -157,3 +157,12 @@ TAIL_SLICE_SQL = """
 SELECT * EXCLUDE (r) FROM (SELECT *, row_number() OVER (ORDER BY row_no) AS r FROM train_clicks)
 WHERE r > {skip}
 """
+
+LATE_ROWS_SQL = """
+WITH s AS (SELECT row_no, click_time,
+                  max(click_time) OVER (ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                      AS newest_seen
+           FROM train_clicks)
+SELECT row_no, click_time, newest_seen, date_diff('second', click_time, newest_seen) AS lag_seconds
+FROM s WHERE click_time IS NOT NULL AND date_diff('second', click_time, newest_seen) > 3600
+"""
