@@ -148,3 +148,47 @@ def approx_clicks_per_ip_report(spark: SparkSession, base_dir: str) -> DataFrame
 def heavy_ips_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Addresses holding about 1% of clicks or more, from a bounded summary."""
     return sketches.heavy_hitters(_train(spark, base_dir, ["ip"]), "ip")
+
+
+def feature_auc_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """AUC of each model feature used alone as a score for the label."""
+    from clickscope.operators.auc import roc_auc
+    from clickscope.plans.features import build_train_features
+    from clickscope.schemas import FEATURE_COLUMNS
+    feats = build_train_features(_train(spark, base_dir))
+    long = (feats.select("is_attributed", *[F.col(c).cast("double") for c in FEATURE_COLUMNS])
+            .unpivot(["is_attributed"], FEATURE_COLUMNS, "feature", "value"))
+    return roc_auc(long, "is_attributed", "value", ["feature"])
+
+
+#: Reports of the exploration pass, in the order they are written.
+EXPLORATION_REPORTS = {
+    "null_rates": lambda s: profile.null_rate_profile(s),
+    "cardinalities": lambda s: profile.cardinality_profile(s),
+    "value_frequency": lambda s: profile.value_frequency(s),
+    "day_hour_pivot": lambda s: profile.day_hour_pivot(s),
+    "two_minute_counts": lambda s: profile.resample_counts(s, 2),
+    "hourly_ticks": lambda s: profile.time_spine(s, 1),
+    "top_by_clicks": lambda s: topk.top_by_clicks(s, 20),
+    "top_by_conversions": lambda s: topk.top_by_conversions(s, 10),
+    "clicks_per_ip": lambda s: profile.clicks_per_entity(s),
+    "bursty_values": lambda s: topk.top_by_hourly_count(s),
+}
+
+
+def exploration_job(spark: SparkSession, base_dir: str, size: int = 100_000, seed: int = 7,
+                    out_dir: str | None = None) -> DataFrame:
+    """The whole exploration pass over a uniform sample of the labelled log.
+
+    Draws the sample once (checkpointed), writes every report as a table under
+    ``out_dir`` and returns ``(report, rows, path)`` for each.
+    """
+    from clickscope.session import scratch_path
+    out_dir = out_dir or scratch_path(spark, "exploration")
+    sample = uniform_sample(_train(spark, base_dir), size, seed).checkpoint(eager=True)
+    written = []
+    for name, build in EXPLORATION_REPORTS.items():
+        path = f"{out_dir}/{name}"
+        build(sample).write.mode("overwrite").parquet(path)
+        written.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(written, "report string, rows long, path string")

@@ -166,3 +166,22 @@ WITH s AS (SELECT row_no, click_time,
 SELECT row_no, click_time, newest_seen, date_diff('second', click_time, newest_seen) AS lag_seconds
 FROM s WHERE click_time IS NOT NULL AND date_diff('second', click_time, newest_seen) > 3600
 """
+
+FEATURE_AUC_SQL = """
+WITH f AS (SELECT ip, app, device, os, channel, CAST(hour(click_time) AS INT) AS hour,
+                  count(*) OVER (PARTITION BY ip, day(click_time), hour(click_time)) AS clickt_ip,
+                  count(*) FILTER (WHERE app IS NOT NULL) OVER (PARTITION BY ip, app) AS clickf_ip,
+                  is_attributed
+           FROM train_clicks WHERE ip IS NOT NULL AND click_time IS NOT NULL QUALIFY app IS NOT NULL),
+     l AS (SELECT feature, CAST(value AS DOUBLE) AS value, is_attributed
+           FROM (SELECT is_attributed, CAST(app AS BIGINT) AS app, CAST(device AS BIGINT) AS device,
+                        CAST(os AS BIGINT) AS os, CAST(channel AS BIGINT) AS channel, CAST(hour AS BIGINT) AS hour,
+                        clickt_ip, clickf_ip FROM f)
+           UNPIVOT (value FOR feature IN (app, device, os, channel, hour, clickt_ip, clickf_ip))),
+     g AS (SELECT feature, value, count(*) FILTER (WHERE is_attributed = 1) AS p,
+                  count(*) FILTER (WHERE is_attributed <> 1) AS n FROM l GROUP BY ALL),
+     c AS (SELECT *, sum(n) OVER (PARTITION BY feature ORDER BY value) - n AS below FROM g)
+SELECT feature, CAST(sum(p) AS BIGINT) AS positives, CAST(sum(n) AS BIGINT) AS negatives,
+       CASE WHEN sum(p) > 0 AND sum(n) > 0 THEN sum(p * (below + n / 2.0)) / (sum(p) * sum(n)) END AS auc
+FROM c GROUP BY feature
+"""
