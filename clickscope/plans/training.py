@@ -221,11 +221,12 @@ def cross_validate_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tune_learning_rate_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                           rates: list[float] = TUNING_RATES) -> DataFrame:
+                           rates: list[float] = TUNING_RATES, parallel_rates: int = 2) -> DataFrame:
     """Cross-validate the quick preset at each rate and choose the highest AUC.
 
     Ties go to the earlier rate in ``rates``.  Each rate's curve is written to
-    ``<out_dir>/curves``.
+    ``<out_dir>/curves``.  ``parallel_rates`` rates (each with its five folds)
+    are cross-validated at a time, bounding the memory held by concurrent fits.
     """
     out_dir = out_dir or scratch_path(spark, "tuning")
     rows = labelled_rows(spark, base_dir)
@@ -235,7 +236,7 @@ def tune_learning_rate_job(spark: SparkSession, base_dir: str, out_dir: str | No
         best = next(iter(results.values())).best_round
         return rate, best, summary.withColumn("learning_rate", F.lit(rate))
 
-    with ThreadPoolExecutor(max_workers=len(rates)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, parallel_rates)) as pool:
         outcomes = list(pool.map(one, rates))
     curves = None
     picks = []
