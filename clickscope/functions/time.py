@@ -27,7 +27,8 @@ def add_time_parts(df: DataFrame, ts_col: str = "click_time", day_col: str = "da
                    hour_col: str = "hour") -> DataFrame:
     """Add day of month (1-31) and hour of day (0-23) of a wall-clock time.
 
-    Days of different months share values, as in the original exploration.
+    Days of different months share values; callers with logs longer than a
+    month add a date column to their grouping keys.
     """
     ts = F.col(ts_col)
     return df.withColumns({day_col: F.dayofmonth(ts), hour_col: F.hour(ts)})

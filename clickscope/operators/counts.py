@@ -1,8 +1,8 @@
 """Per-group click counts attached to every row.
 
-The original feature step counts, for each row, how many rows share its key
-(address by day and hour, address by app) and merges the counts back onto the
-rows with an inner merge, so rows with a null key disappear.
+The feature step counts, for each row, how many rows share its key (address by
+day and hour, address by app) and attaches the counts to the rows with an inner
+equi-join, so rows with a null key disappear.
 
 Two physical forms are offered:
 
