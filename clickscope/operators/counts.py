@@ -39,19 +39,23 @@ def add_group_counts(df: DataFrame, features: list[str], groups: list[str], pref
     inner merge.  The count covers the whole input, the row itself, repeated
     rows and later rows included.
     """
+    if method not in ("aggregate", "window"):
+        raise ValueError(f"unknown method {method!r}")
+    # Counts need only the null-key filters, never the joins of earlier counts,
+    # so every count table is aggregated straight from the filtered scan.
+    base = df
     for feature in features:
         name = f"{prefix}_{feature}"
         if name in df.columns:
             continue
         keys = list(groups) + [feature]
+        base = base.dropna(subset=keys)
         kept = df.dropna(subset=keys)
         if method == "window":
             df = kept.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-        elif method == "aggregate":
-            counts = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-            df = kept.join(counts, keys, "inner")
         else:
-            raise ValueError(f"unknown method {method!r}")
+            counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+            df = kept.join(counts, keys, "inner")
     return df
 
 

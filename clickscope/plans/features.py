@@ -23,10 +23,21 @@ from clickscope.schemas import CATEGORY_COLUMNS, FEATURE_COLUMNS
 
 
 def add_click_counts(clicks: DataFrame, method: str = "aggregate") -> DataFrame:
-    """Time parts and both address counts on every surviving click."""
+    """Time parts and both address counts on every surviving click.
+
+    The per-app count is taken over the rows that survive the per-hour count
+    (non-null address and time) with a non-null app; both count tables are
+    aggregated from the filtered scan and joined back to the rows.
+    """
     with_time = add_time_parts(clicks)
-    timed = clicks_by_time(with_time, ["ip"], ["hour", "day"], method)
-    return clicks_by_feature(timed, ["ip"], ["app"], method)
+    if method == "window":
+        timed = clicks_by_time(with_time, ["ip"], ["hour", "day"], method)
+        return clicks_by_feature(timed, ["ip"], ["app"], method)
+    kept = with_time.dropna(subset=["ip", "day", "hour"])
+    by_hour = kept.groupBy("ip", "day", "hour").agg(F.count(F.lit(1)).alias("clickt_ip"))
+    kept_app = kept.dropna(subset=["app"])
+    by_app = kept_app.groupBy("ip", "app").agg(F.count(F.lit(1)).alias("clickf_ip"))
+    return kept_app.join(by_hour, ["ip", "day", "hour"]).join(by_app, ["ip", "app"])
 
 
 def build_features(clicks: DataFrame, key: str, extra: list[str] | None = None,
