@@ -75,3 +75,24 @@ SELECT source_file, line_no, {_field('click_time').replace('nullif(', '(').repla
             THEN TRY_STRPTIME({_field('click_time')}, '%Y-%m-%d %H:%M:%S') END AS click_time
 FROM ({CHECKED_LINES_SQL}) WHERE count_ok AND starts_with(source_file, 'landing/train/')
 """
+
+INFERRED_TYPES_SQL = f"""
+WITH h AS (SELECT source_file,
+                  list_transform(string_split(regexp_replace(line, '^﻿', ''), ','),
+                                 lambda x: {_TRIM.format(x='x')}) AS written
+           FROM click_lines WHERE line_no = 1),
+     hx AS (SELECT source_file, unnest(written) AS column_name, generate_subscripts(written, 1) AS field_no FROM h),
+     cells AS (SELECT source_file, unnest(fields) AS v, generate_subscripts(fields, 1) AS field_no
+               FROM ({CHECKED_LINES_SQL}) WHERE count_ok),
+     stats AS (SELECT source_file, field_no,
+                      bool_and(regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS INTEGER) IS NOT NULL) AS i32,
+                      bool_and(regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL) AS i64,
+                      bool_and(regexp_full_match(v, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')) AS dec,
+                      bool_and(regexp_full_match(v, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+                               AND TRY_STRPTIME(v, '%Y-%m-%d %H:%M:%S') IS NOT NULL) AS ts
+               FROM cells WHERE v <> '' GROUP BY ALL)
+SELECT hx.source_file, CAST(hx.field_no AS INT) AS field_no, hx.column_name,
+       CASE WHEN i32 THEN 'INT' WHEN i64 THEN 'BIGINT' WHEN dec THEN 'DOUBLE' WHEN ts THEN 'TIMESTAMP'
+            ELSE 'STRING' END AS inferred_type
+FROM hx LEFT JOIN stats USING (source_file, field_no)
+"""

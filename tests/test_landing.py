@@ -60,3 +60,7 @@ def test_inferred_types(spark):
     df = spark.createDataFrame(rows, "source_file string, line_no long, line string")
     got = {r["column_name"]: r["inferred_type"] for r in lines_mod.infer_types(df).collect()}
     assert got == {"a": "INT", "b": "BIGINT", "c": "DOUBLE", "d": "TIMESTAMP", "e": "STRING"}
+
+
+def test_inferred_types_match_sql(spark, sf01, duck):
+    same_rows(landing.inferred_types_job(spark, sf01), duck, landing_sql.INFERRED_TYPES_SQL)
