@@ -24,7 +24,7 @@ TERM_BITS = 20
 #: A word stands for itself and its beginnings of these lengths, so that inflected forms share terms.
 BEGINNINGS = (4, 6)
 #: Labelled documents of each class that the model is fitted on at most.
-FIT_TOXIC, FIT_CLEAN = 6_000, 12_000
+FIT_TOXIC, FIT_CLEAN = 3_000, 6_000
 #: Terms enter the model when their toxic share is so many standard errors off that of all documents.
 MIN_SURPRISE, MAX_TERMS, MIN_DOCUMENTS = 6.0, 512, 5
 FACTORS, STEPS, BATCH, RATE, PENALTY = 8, 600, 2048, 0.05, 1e-4
@@ -73,8 +73,8 @@ def _sampled_terms(docs: DataFrame, ids: DataFrame) -> tuple[np.ndarray, np.ndar
     rows = texts_of(docs, ids).select("label", distinct("text").alias("terms")).collect()  # at most the fixed sample
     labels = np.array([r.label for r in rows], np.float32)
     terms = [np.frombuffer(r.terms, np.uint32) for r in rows]
-    owner = np.repeat(np.arange(len(rows)), [len(t) for t in terms])
-    return labels, owner, np.concatenate([np.zeros(0, np.uint32), *terms]).astype(np.int64)
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(t) for t in terms])
+    return labels, owner, np.concatenate([np.zeros(0, np.int32), *(t.view(np.int32) for t in terms)])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column | bool = True) -> ToxicityModel:
