@@ -22,6 +22,8 @@ from clickscope.sources.tables import read_table
 #: Documents that the model is fitted on at most.
 FIT_TRUSTED, FIT_UNLABELLED = 15_000, 30_000
 THRESHOLD = 0.3
+#: Text bytes whose words a task holds at once.
+FEATURE_BYTES = 4 << 20
 STEPS, BATCH, RATE, PENALTY = 1500, 2048, 0.02, 1e-4
 _SHARES = np.array([0.001, 0.003, 0.01, 0.03, 0.06, 0.12, 0.25, 0.5])
 _SIZES = np.array([1, 3, 10, 30, 100, 300, 1000, 3000])
@@ -60,7 +62,7 @@ def quality_features(texts: pa.Array) -> np.ndarray:
 def _sample(docs: DataFrame, ids: DataFrame) -> np.ndarray:
     @F.arrow_udf("array<float>")
     def features(texts: pa.Array) -> pa.Array:
-        return pa.array([row for chunk in text_chunks(texts) for row in quality_features(chunk)], pa.list_(pa.float32()))
+        return pa.array([row for chunk in text_chunks(texts, FEATURE_BYTES) for row in quality_features(chunk)], pa.list_(pa.float32()))
 
     rows = texts_of(docs, ids).select(features("text").alias("x")).collect()  # at most the fixed sample
     return np.array([r.x for r in rows], np.float32)
@@ -100,7 +102,7 @@ def quality_scorer(weights: np.ndarray) -> Callable[[Column | str], Column]:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [sigmoid(quality_features(chunk) @ weights).astype(np.float64) for chunk in text_chunks(texts)]
+        parts = [sigmoid(quality_features(chunk) @ weights).astype(np.float64) for chunk in text_chunks(texts, FEATURE_BYTES)]
         return pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return score

@@ -29,6 +29,8 @@ FIT_TOXIC, FIT_CLEAN = 3_000, 6_000
 MIN_SURPRISE, MAX_TERMS, MIN_DOCUMENTS = 6.0, 512, 5
 FACTORS, STEPS, BATCH, RATE, PENALTY = 8, 600, 2048, 0.05, 1e-4
 THRESHOLD = 0.7
+#: Text bytes whose terms a task holds at once.
+TERM_BYTES = 2 << 20
 _MARKS = re.compile(r"[\W_]+")
 
 
@@ -63,7 +65,7 @@ def _sampled_terms(docs: DataFrame, ids: DataFrame) -> tuple[np.ndarray, np.ndar
     @F.arrow_udf("binary")
     def distinct(texts: pa.Array) -> pa.Array:
         out = []
-        for chunk in text_chunks(texts):
+        for chunk in text_chunks(texts, TERM_BYTES):
             terms, owner = hashed_terms(chunk)
             pairs = np.unique((owner << TERM_BITS) + terms)
             cuts = np.searchsorted(pairs >> TERM_BITS, np.arange(1, len(chunk)))
@@ -128,7 +130,7 @@ def toxicity_scorer(model: ToxicityModel) -> Callable[[Column | str], Column]:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         out = [np.zeros(0)]
-        for chunk in text_chunks(texts):
+        for chunk in text_chunks(texts, TERM_BYTES):
             terms, owner = hashed_terms(chunk)
             rows = model.terms[terms]
             present = np.zeros((len(chunk), len(model.weights)), np.float32)
