@@ -6,6 +6,7 @@ each distinct word is hashed once, and everything else works on numpy arrays.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,8 +26,17 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; Python workers live on and would keep it for later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of ``texts`` (nulls become empty) of about ``limit`` bytes each."""
+    release_memory()
     texts = pc.fill_null(texts, "")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
@@ -35,6 +45,7 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]
         stop = max(at + 1, int(np.searchsorted(ends, base + limit, side="right")))
         yield texts.slice(at, stop - at)
         at = stop
+    release_memory()
 
 
 @dataclass
