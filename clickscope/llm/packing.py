@@ -76,14 +76,14 @@ def encode_words(texts: pa.Array, vocabulary: str) -> tuple[np.ndarray, np.ndarr
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text",
-                 window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+                 window: int = WINDOW, end_id: int = END_ID, kind: str = "<u4") -> DataFrame:
     """Cut every document's ids, ended by ``end_id``, into full windows and one rest.
 
-    Returns ``key, start, length, doc_tokens, ids`` (ids as little-endian 32-bit integers).  A null
+    Returns ``key, start, length, doc_tokens, ids`` (``ids`` as numbers of the numpy ``kind``).  A null
     text counts as empty and gives one piece that holds the end id alone; repeated rows give
     repeated pieces; other columns are left out.
     """
-    end = np.array([end_id], "<u4").tobytes()
+    end, width = np.array([end_id], kind).tobytes(), np.dtype(kind).itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,20 +94,20 @@ def token_pieces(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
                 owner, start, total, ids = [], [], [], []
                 tokens, begins = encode_words(texts, vocabulary)
                 for i in range(len(texts)):
-                    raw = tokens[begins[i]:begins[i + 1]].tobytes() + end
-                    for low in range(0, len(raw), 4 * window):
+                    raw = tokens[begins[i]:begins[i + 1]].astype(kind).tobytes() + end
+                    for low in range(0, len(raw), width * window):
                         owner.append(i)
-                        start.append(low // 4)
-                        total.append(len(raw) // 4)
-                        ids.append(raw[low:low + 4 * window])
+                        start.append(low // width)
+                        total.append(len(raw) // width)
+                        ids.append(raw[low:low + width * window])
                 yield pa.RecordBatch.from_arrays([
                     keys.take(pa.array(owner, pa.int64())), pa.array(start, pa.int64()),
-                    pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(total, pa.int64()),
+                    pa.array([len(x) // width for x in ids], pa.int64()), pa.array(total, pa.int64()),
                     pa.array(ids, pa.binary())], ["key", "start", "length", "doc_tokens", "ids"])
 
-    kind = docs.schema[key].dataType.simpleString()
+    key_type = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        cut, f"key {kind}, start long, length long, doc_tokens long, ids binary").withColumnRenamed("key", key)
+        cut, f"key {key_type}, start long, length long, doc_tokens long, ids binary").withColumnRenamed("key", key)
 
 
 class RoomTree:
@@ -210,9 +210,13 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
-    """Token windows of ``docs``: one row per piece with its ids, sequence and offset."""
+    """Token windows of ``docs``: one row per piece with its ids, sequence and offset.
+
+    Ids are little-endian 16-bit numbers, or 32-bit ones for a vocabulary that needs them.
+    """
+    kind = "<u2" if Tokenizer.from_str(vocabulary).get_vocab_size() <= 1 << 16 else "<u4"
     path = scratch_path(spark, "pieces")
-    token_pieces(docs, vocabulary, window=window).write.parquet(path)
+    token_pieces(docs, vocabulary, window=window, kind=kind).write.parquet(path)
     return place_pieces(spark.read.parquet(path), window=window)
 
 
