@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: The one accepted text form of a time: ``yyyy-MM-dd HH:mm:ss``.
-WALLCLOCK_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+WALLCLOCK_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
 
 
 def parse_wallclock(text: Column | str) -> Column:
     """``TIMESTAMP_NTZ`` for text written ``yyyy-MM-dd HH:mm:ss``, else null.
 
     The pattern fixes the layout; ``try_make_timestamp_ntz`` then rejects
-    impossible calendar values such as 31 April or hour 24.  No zone applies.
+    impossible calendar values such as 31 April or hour 24; second 60 is none of the
+    pattern's.  No zone applies.
     """
     text = F.col(text) if isinstance(text, str) else text
     parts = [F.regexp_extract(text, WALLCLOCK_PATTERN, i) for i in range(1, 7)]

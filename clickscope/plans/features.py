@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.time import add_time_parts
 from clickscope.operators.counts import clicks_by_feature, clicks_by_time
+from clickscope.operators.gaps import neighbour_gaps
 from clickscope.schemas import CATEGORY_COLUMNS, FEATURE_COLUMNS
 
 
@@ -93,6 +94,22 @@ def clicks_by_time_job(spark, base_dir: str) -> DataFrame:
     return counted.select("row_no", "clickt_ip")
 
 
+def clicks_by_time_of_each_job(spark, base_dir: str) -> DataFrame:
+    """Clicks of each click's address, and of its app, in the same day and hour."""
+    counted = clicks_by_time(_train(spark, base_dir, ["row_no", "ip", "app", "click_time"]), ["ip", "app"])
+    return counted.select("row_no", "clickt_ip", "clickt_app")
+
+
+def click_gaps_job(spark, base_dir: str) -> DataFrame:
+    """Seconds between a click and its address's previous and next click on the same app.
+
+    Rapid, regular clicking tells automated traffic from people.
+    """
+    gaps = neighbour_gaps(_train(spark, base_dir, ["row_no", "ip", "app", "click_time"]), ["ip", "app"],
+                          "click_time", "row_no")
+    return gaps.select("row_no", "seconds_since_previous", "seconds_to_next")
+
+
 def clicks_by_feature_job(spark, base_dir: str) -> DataFrame:
     """Clicks sharing each click's address and app."""
     counted = clicks_by_feature(_train(spark, base_dir, ["row_no", "ip", "app"]))

@@ -46,3 +46,19 @@ SELECT row_no, is_attributed,
             ELSE 1.0 END AS weight
 FROM train_clicks, c
 """
+
+#: Clicks of each click's address, and of its app, in the same day and hour.
+CLICKS_BY_TIME_OF_EACH_SQL = """
+WITH timed AS (SELECT row_no, ip, app, day(click_time) d, hour(click_time) h FROM train_clicks
+               WHERE ip IS NOT NULL AND click_time IS NOT NULL),
+by_ip AS (SELECT *, count(*) OVER (PARTITION BY ip, d, h) clickt_ip FROM timed)
+SELECT row_no, clickt_ip, count(*) OVER (PARTITION BY app, d, h) clickt_app FROM by_ip WHERE app IS NOT NULL
+"""
+
+#: Seconds between neighbouring clicks of one address on one app.
+CLICK_GAPS_SQL = """
+SELECT row_no, date_sub('second', lag(click_time) OVER w, click_time) seconds_since_previous,
+       date_sub('second', click_time, lead(click_time) OVER w) seconds_to_next
+FROM train_clicks WHERE ip IS NOT NULL AND app IS NOT NULL AND click_time IS NOT NULL
+WINDOW w AS (PARTITION BY ip, app ORDER BY click_time, row_no)
+"""

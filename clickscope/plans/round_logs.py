@@ -33,11 +33,15 @@ def patience_of(preset_col: str = "preset"):
 
 
 def watched_series(log: DataFrame) -> DataFrame:
-    """``(run_id, learning_rate, preset, round, value)``: the validation series of each fit."""
-    valid = log.where(F.col("dataset") == "valid")
+    """``(run_id, learning_rate, preset, round, value)``: the validation series of each fit.
+
+    Logged values have six decimals.  Averaging them as whole millionths keeps equal means equal,
+    so a tie never looks like a gain.
+    """
+    valid = log.where(F.col("dataset") == "valid").withColumn("auc", F.round(F.col("auc") * 1_000_000))
     per_fold = valid.groupBy("run_id", "learning_rate", "preset", "round", "fold").agg(
         F.avg("auc").alias("auc"))
-    return per_fold.groupBy("run_id", "learning_rate", "preset", "round").agg(F.avg("auc").alias("value"))
+    return per_fold.groupBy("run_id", "learning_rate", "preset", "round").agg((F.avg("auc") / 1_000_000).alias("value"))
 
 
 def fold_summary(log: DataFrame) -> DataFrame:

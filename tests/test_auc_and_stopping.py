@@ -72,3 +72,18 @@ def test_rate_choice_takes_highest(spark):
 ])
 def test_round_logs_match_sql(spark, sf01, duck, job, sql):
     same_rows(job(spark, sf01), duck, sql)
+
+
+def test_auc_of_no_rows_and_of_one_score(spark):
+    df = spark.createDataFrame([], "g int, y int, s double")
+    assert roc_auc(df, "y", "s", ["g"]).count() == 0
+    assert roc_auc_value(spark.createDataFrame([(1, 0.5), (0, 0.5)], "y int, s double"), "y", "s") == 0.5
+
+
+def test_equal_fold_means_are_a_tie(spark):
+    # 0.1 + 0.2 and 0.3 + 0 differ as floating-point sums.
+    rows = [(1, "fast", 0.3, f, r, "valid", v) for r, vs in enumerate([(0.3, 0.0, 0.6), (0.1, 0.2, 0.6)], 1)
+            for f, v in enumerate(vs)]
+    log = spark.createDataFrame(rows, "run_id long, preset string, learning_rate double, fold int, round int, "
+                                      "dataset string, auc double")
+    assert [r.best_round for r in round_logs.stopping_points(log).collect()] == [1]

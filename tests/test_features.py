@@ -71,3 +71,22 @@ def test_assembled_vector_has_nan_for_missing_ids(spark):
     first = rows[0]["features"]
     assert len(first) == 7 and first[1] != first[1]  # NaN
     assert rows[0]["label"] == 0.0
+
+
+def test_counts_and_gaps_equal_their_sql(spark, duck, sf01):
+    same_rows(features.clicks_by_time_of_each_job(spark, sf01), duck, features_sql.CLICKS_BY_TIME_OF_EACH_SQL)
+    same_rows(features.click_gaps_job(spark, sf01), duck, features_sql.CLICK_GAPS_SQL)
+
+
+def test_gaps_across_days(spark):
+    from clickscope.operators.gaps import neighbour_gaps
+    rows = [(1, 5, "2026-03-30 23:59:50"), (2, 5, "2026-03-30 23:59:50"), (3, 5, "2026-04-02 00:00:00"), (4, 5, None)]
+    df = spark.createDataFrame(rows, "n int, k int, t string").selectExpr("n", "k", "cast(t as timestamp_ntz) t")
+    got = {r.n: (r.seconds_since_previous, r.seconds_to_next) for r in neighbour_gaps(df, ["k"], "t", "n").collect()}
+    assert got == {1: (None, 0), 2: (0, 172_810), 3: (172_810, None)}
+
+
+def test_second_sixty_is_no_time(spark):
+    from clickscope.functions.time import parse_wallclock
+    df = spark.createDataFrame([("2026-03-30 08:51:60",), ("2026-03-30 08:51:59",)], "t string")
+    assert [r[0] is None for r in df.select(parse_wallclock("t")).collect()] == [True, False]
