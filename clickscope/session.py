@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Folders that this process named for its own intermediate tables.
+_named_here: set[str] = set()
+
 #: Settings every job relies on.  Adaptive execution re-plans joins at run time
 #: (broadcasting small aggregate tables, splitting skewed partitions of hot
 #: addresses); the UI stays off because no job needs a web server.
@@ -46,4 +49,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/clickscope/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_dir(spark)}/clickscope/{label}-{uuid.uuid4().hex[:12]}"
+    _named_here.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table that nothing reads any more; only folders named by this process's
+    :func:`scratch_path` can be removed."""
+    if path not in _named_here:
+        raise ValueError(f"not an intermediate folder of this run: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _named_here.discard(path)
