@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickscope.llm.components import connected_components
 from clickscope.llm.text import mix, split_words, text_chunks, window_hashes
-from clickscope.session import scratch_path
+from clickscope.session import remove_scratch, scratch_path
 from clickscope.sources.tables import read_table
 
 SHINGLE = 5
@@ -165,12 +165,15 @@ def link_documents(docs: DataFrame) -> DataFrame:
     no link is lost and no task holds a whole group.
     """
     spark = docs.sparkSession
-    path = scratch_path(spark, "shingles")
+    shingles = scratch_path(spark, "shingles")
     (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _fingerprints, "doc_id long, n_shingles long, sum long, check long, routes array<long>, shingles binary")
-     .write.parquet(path))
-    stored = spark.read.parquet(path)
+     .write.parquet(shingles))
     same = ["n_shingles", "sum", "check"]
+    # The sets take as much room as the texts and go once all links are stored; the result reads this table.
+    path = scratch_path(spark, "fingerprints")
+    spark.read.parquet(shingles).select("doc_id", *same, "routes").write.parquet(path)
+    stored = spark.read.parquet(path)
     path = scratch_path(spark, "distinct-sets")
     (stored.where("doc_id is not null and n_shingles > 0").groupBy(*same)
      .agg(F.min("doc_id").alias("id"), F.first("routes").alias("routes")).write.parquet(path))
@@ -186,7 +189,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     (routed.join(groups.select("key", parts.alias("parts")), "key")
      .withColumn("part", F.pmod(F.xxhash64("id", "key"), F.col("parts")).cast("int")).write.parquet(path))
     members = spark.read.parquet(path)
-    sets = (stored.where("doc_id is not null and n_shingles > 0").select(F.col("doc_id").alias("id"), "shingles")
+    sets = (spark.read.parquet(shingles).where("doc_id is not null and n_shingles > 0").select(F.col("doc_id").alias("id"), "shingles")
             .join(members.select("id").distinct(), "id", "left_semi"))
     links = _joined(members.withColumn("label", F.col("id")), sets)
     component = connected_components(links)
@@ -200,6 +203,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
                   .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
                   .withColumn("part", F.least("part", "other") * F.col("parts") + F.greatest("part", "other")))
         component = connected_components(links.union(_joined(paired.drop("other"), sets)))
+    remove_scratch(spark, shingles)
 
     named = (distinct.join(component, "id", "left")
              .select(*same, F.coalesce("component", "id").alias("component_id")))
