@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickscope.llm.text import split_words, text_chunks
+from clickscope.llm.text import CHUNK_BYTES, split_words, text_chunks
 from clickscope.session import scratch_path
 from clickscope.sources.tables import read_table
 
@@ -26,6 +26,8 @@ WINDOW = 4096
 END_ID = 2
 #: Ranks within a length are counted in so many parts, so that a length that very many pieces share is split.
 RANK_PARTS = 64
+#: Text bytes tokenised at once where the ids are kept; they stand beside their text in memory.
+KEPT_BYTES = 4 << 20
 #: Distinct words whose ids a worker remembers between batches.
 CACHED_WORDS = 600_000
 
@@ -76,7 +78,8 @@ def encode_words(texts: pa.Array, vocabulary: str) -> tuple[np.ndarray, np.ndarr
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text",
-                 window: int = WINDOW, end_id: int = END_ID, kind: str = "<u4") -> DataFrame:
+                 window: int = WINDOW, end_id: int = END_ID, kind: str = "<u4",
+                 chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Cut every document's ids, ended by ``end_id``, into full windows and one rest.
 
     Returns ``key, start, length, doc_tokens, ids`` (``ids`` as numbers of the numpy ``kind``).  A null
@@ -88,7 +91,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in text_chunks(batch.column(1)):
+            for texts in text_chunks(batch.column(1), chunk_bytes):
                 keys = batch.column(0).slice(at, len(texts))
                 at += len(texts)
                 owner, start, total, ids = [], [], [], []
@@ -216,7 +219,7 @@ def pack_documents(spark: SparkSession, docs: DataFrame, vocabulary: str, window
     """
     kind = "<u2" if Tokenizer.from_str(vocabulary).get_vocab_size() <= 1 << 16 else "<u4"
     path = scratch_path(spark, "pieces")
-    token_pieces(docs, vocabulary, window=window, kind=kind).write.parquet(path)
+    token_pieces(docs, vocabulary, window=window, kind=kind, chunk_bytes=KEPT_BYTES).write.parquet(path)
     return place_pieces(spark.read.parquet(path), window=window)
 
 
