@@ -78,3 +78,29 @@ def with_ordinal(df: DataFrame, order: list[Column], key: Column, name: str = "o
     within = Window.partitionBy(tmp_bucket).orderBy(*order)
     return (joined.withColumn(name, F.row_number().over(within) + F.col(tmp_off))
             .drop(tmp_key, tmp_bucket, tmp_off))
+
+
+#: Cells counted at a time when looking for the value at a rank.
+CELL_BITS = 14
+
+
+def value_at_rank(df: DataFrame, column: str, rank: int) -> int | None:
+    """The ``rank``-th smallest value (from 1) of a whole-number column; None if there are fewer.
+
+    Values are counted by their leading bits, and the cell that holds the rank is counted again by
+    the next bits, until one value is left.  Each pass reads this column alone and returns at
+    most two to the power of ``CELL_BITS`` counts (and one), however large the table is.
+    """
+    values = df.select(F.col(column).cast("long").alias("v")).where("v is not null")
+    low, high, rows = values.agg(F.min("v"), F.max("v"), F.count("v")).first()
+    if rank > rows:
+        return None
+    while low < high:
+        bits = max(0, (high - low).bit_length() - CELL_BITS)
+        cells = values.where(F.col("v").between(low, high)).groupBy(F.shiftright("v", bits).alias("c")).count()
+        for cell, count in sorted(map(tuple, cells.collect())):
+            if rank <= count:
+                break
+            rank -= count
+        low, high = max(low, cell << bits), min(high, ((cell + 1) << bits) - 1)
+    return low

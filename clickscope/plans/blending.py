@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.operators.blend import align_scores, blend_scores, score_id_audit, weighted_models
-from clickscope.session import scratch_path
+from clickscope.operators.blend import align_scores, blend_ranks, blend_scores, score_id_audit, weighted_models
+from clickscope.session import checkpoint_dir, scratch_path
 from clickscope.sources.csv_files import read_score_csv, write_single_csv
 from clickscope.sources.tables import read_table
 
@@ -49,6 +49,17 @@ def blend_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     return read_score_csv(spark, path)
 
 
+def blend_ranks_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Blend the weighted models by averaged ranks instead of probabilities.
+
+    Writes ``<out_dir>/submit_rank_blend.csv`` (one file, sorted by click id) and returns it read back.
+    """
+    checkpoint_dir(spark)
+    out_dir = out_dir or scratch_path(spark, "rank-blend")
+    path = write_single_csv(blend_ranks(*_inputs(spark, base_dir)), f"{out_dir}/submit_rank_blend.csv", ["click_id"])
+    return read_score_csv(spark, path)
+
+
 def write_scores_job(spark: SparkSession, base_dir: str, model: str = "gbt_fast",
                      out_dir: str | None = None) -> DataFrame:
     """Write one model's scores as a single CSV sorted by click id; read it back."""

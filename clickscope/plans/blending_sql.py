@@ -34,6 +34,18 @@ FROM a GROUP BY click_id
 HAVING count(*) = (SELECT count(*) FROM blend_weights) AND bool_and(n = 1)
 """
 
+BLEND_RANKS_SQL = """
+WITH a AS (SELECT s.click_id, s.model, count(*) AS n, max(s.is_attributed) AS score, any_value(w.weight) AS w
+           FROM model_scores s JOIN blend_weights w USING (model) GROUP BY s.click_id, s.model),
+     ids AS (SELECT click_id, count(*) FILTER (WHERE NOT isnan(score)) = count(*) AS usable FROM a GROUP BY click_id
+             HAVING count(*) = (SELECT count(*) FROM blend_weights) AND bool_and(n = 1)),
+     r AS (SELECT click_id, w * (rank() OVER (PARTITION BY model ORDER BY score)
+                                 + (count(*) OVER (PARTITION BY model, score) - 1) / 2.0)
+                              / count(*) OVER (PARTITION BY model) AS part
+           FROM a JOIN ids USING (click_id) WHERE usable)
+SELECT click_id, sum(part) AS is_attributed FROM ids LEFT JOIN r USING (click_id) GROUP BY click_id
+"""
+
 WRITE_SCORES_SQL = """
 SELECT click_id, is_attributed FROM model_scores WHERE model = 'gbt_fast'
 """

@@ -144,15 +144,20 @@ def balanced_weight_job(spark, base_dir: str) -> DataFrame:
     return balanced_class_weight(_train(spark, base_dir, ["row_no", "is_attributed"]))
 
 
+def _surviving_rows(spark, base_dir: str) -> DataFrame:
+    """``row_no`` of the rows that the feature table keeps, without building its counts."""
+    needed = ["ip", "click_time", "app"]
+    return _train(spark, base_dir, ["row_no", *needed]).dropna(subset=needed).select("row_no")
+
+
 def holdout_job(spark, base_dir: str, seed: int = 1) -> DataFrame:
     """Each labelled feature row with its held-out flag (a seeded tenth)."""
     from clickscope.operators.sampling import holdout_split
-    rows = train_features_job(spark, base_dir).select("row_no")
-    return holdout_split(rows, "row_no", seed).select("row_no", "is_holdout")
+    return holdout_split(_surviving_rows(spark, base_dir), "row_no", seed).select("row_no", "is_holdout")
 
 
 def folds_job(spark, base_dir: str, seed: int = 42, holdout_seed: int = 1) -> DataFrame:
     """Five seeded folds over the labelled feature rows that are not held out."""
     from clickscope.operators.sampling import assign_folds, holdout_split
-    rows = holdout_split(train_features_job(spark, base_dir).select("row_no"), "row_no", holdout_seed)
+    rows = holdout_split(_surviving_rows(spark, base_dir), "row_no", holdout_seed)
     return assign_folds(rows.where(~F.col("is_holdout")), "row_no", seed).select("row_no", "fold")

@@ -34,6 +34,9 @@ log = logging.getLogger(__name__)
 #: Learning rates searched by the tuning job, in order of preference on ties.
 TUNING_RATES = [0.3, 0.2, 0.1, 0.05, 0.01, 0.005]
 
+#: Feature rows in one partition at most while trees are fitted.
+PARTITION_ROWS = 2_000_000
+
 #: Rounds allowed in cross-validation.
 CV_MAX_ROUNDS = 999
 
@@ -44,18 +47,20 @@ def model_vector(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector(F.array(*values)))
 
 
-def _parallel(df: DataFrame) -> DataFrame:
-    """Spread a prepared table over the cluster's cores before iterative fitting."""
-    parts = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(parts, df.rdd.getNumPartitions()))
+def _parallel(df: DataFrame, rows: int) -> DataFrame:
+    """Spread a prepared table of ``rows`` rows over the cluster's cores before iterative fitting."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, -(-rows // PARTITION_ROWS)))
 
 
 def labelled_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled feature rows with vector and holdout flag, checkpointed."""
     checkpoint_dir(spark)
-    feats = build_train_features(read_train_clicks(spark, base_dir))
+    # The split reads the rows several times; the count joins run once.
+    feats = build_train_features(read_train_clicks(spark, base_dir)).checkpoint(eager=True)
     rows = model_vector(holdout_split(feats, "row_no", seed=1))
-    return _parallel(rows.select("row_no", "features", "is_attributed", "is_holdout")).checkpoint(eager=True)
+    rows = rows.select("row_no", "features", "is_attributed", "is_holdout")
+    return _parallel(rows, feats.count()).checkpoint(eager=True)
 
 
 def test_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 import pytest
 
-from clickscope.operators.blend import blend_scores, score_id_audit
+from clickscope.operators.blend import blend_ranks, blend_scores, score_id_audit
 from clickscope.plans import blending, blending_sql
+from clickscope.session import checkpoint_dir
 from clickscope.sources.csv_files import read_score_csv, write_single_csv
 from conftest import same_rows
 
@@ -28,6 +29,16 @@ def test_blend_rejects_missing_and_repeated(spark):
     assert audit == {("A", 2): "repeated", ("A", 3): "missing"}
 
 
+def test_ranks_share_ties_and_skip_missing_scores(spark):
+    checkpoint_dir(spark)
+    rows = [("A", 7, 0.1), ("A", 8, 0.2), ("A", 9, 0.2), ("B", 7, 0.5), ("B", 8, 0.9), ("B", 9, 0.6),
+            ("A", 1, None), ("B", 1, 0.7), ("A", 2, 0.3), ("B", 2, float("nan")), ("A", 3, 0.4)]
+    blended = blend_ranks(spark.createDataFrame(rows, SCORES), [("A", 0.5), ("B", 0.5)])
+    found = {r["click_id"]: r["is_attributed"] for r in blended.collect()}
+    assert found == {7: pytest.approx(1 / 3), 8: pytest.approx(11 / 12), 9: pytest.approx(3 / 4), 1: None, 2: None}
+    assert blend_ranks(spark.createDataFrame([], SCORES), [("A", 0.5), ("B", 0.5)]).count() == 0
+
+
 def test_single_csv_is_sorted_and_replaced(spark, tmp_path):
     df = spark.createDataFrame([(i, None if i == 5 else i / 7.0) for i in range(40, 0, -1)],
                                "click_id long, is_attributed double").repartition(4)
@@ -47,6 +58,7 @@ def test_single_csv_is_sorted_and_replaced(spark, tmp_path):
     (blending.align_job, blending_sql.ALIGN_SQL),
     (blending.audit_job, blending_sql.AUDIT_SQL),
     (blending.blend_job, blending_sql.BLEND_SQL),
+    (blending.blend_ranks_job, blending_sql.BLEND_RANKS_SQL),
     (blending.write_scores_job, blending_sql.WRITE_SCORES_SQL),
 ])
 def test_blending_matches_sql(spark, sf01, duck, job, sql):

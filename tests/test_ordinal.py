@@ -2,7 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from clickscope.operators.ordinal import with_ordinal
+from clickscope.operators.ordinal import value_at_rank, with_ordinal
 from clickscope.operators.sampling import assign_folds, holdout_split, uniform_sample
 from clickscope.operators.slices import row_range_slice, row_tail_slice
 from clickscope.plans import profiling, profiling_sql
@@ -57,3 +57,11 @@ def test_uniform_sample_exact_size(spark):
 
 def test_time_order_matches_sql(spark, sf01, duck):
     same_rows(profiling.time_order_report(spark, sf01), duck, profiling_sql.TIME_ORDER_SQL)
+
+
+def test_value_at_rank_over_the_whole_range_of_numbers(spark):
+    values = sorted([-2**63, -5, -1, 0, 3, 3, 3, 70_000, 2**40, 2**63 - 1])
+    df = spark.createDataFrame([(v,) for v in values[::-1]] + [(None,)], "v long")
+    assert [value_at_rank(df, "v", r) for r in range(1, 11)] == values
+    assert value_at_rank(df, "v", 11) is None
+    assert value_at_rank(df.limit(0), "v", 1) is None
