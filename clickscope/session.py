@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Folders that this process named for its own intermediate tables.
 _named_here: set[str] = set()
@@ -54,6 +54,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return path
 
 
+def write_scratch(table: DataFrame, label: str) -> str:
+    """Write ``table`` to a new folder under the shared checkpoint folder and return its path.
+
+    The shuffle files of the write go as soon as it ends; otherwise they would fill the executors'
+    disks until the driver next collects garbage.
+    """
+    spark, setting = table.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    path, before = scratch_path(spark, label), spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return path
+
+
 def remove_scratch(spark: SparkSession, path: str) -> None:
     """Delete an intermediate table that nothing reads any more; only folders named by this process's
     :func:`scratch_path` can be removed."""

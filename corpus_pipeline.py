@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.llm import packing, quality, shingle_join, site_lines, toxicity
-from clickscope.session import scratch_path
+from clickscope.session import remove_scratch, write_scratch
 from clickscope.sources.tables import read_table
 
 
@@ -56,9 +56,10 @@ STAGES = [
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table and return what the last one made."""
-    docs = read_table(spark, base_dir, "documents")
+    docs, before = read_table(spark, base_dir, "documents"), None
     for name, stage in STAGES:
-        path = scratch_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, base_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        path = write_scratch(stage(spark, docs, base_dir), name.replace(" ", "-"))
+        if before:
+            remove_scratch(spark, before)
+        docs, before = spark.read.parquet(path), path
     return docs
