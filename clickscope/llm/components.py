@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickscope.session import scratch_path
+from clickscope.session import write_scratch
 
 
 def _least(links: DataFrame) -> DataFrame:
@@ -31,9 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = _least(low)
         small = (low.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .union(least.select("u", F.col("m").alias("v"))).where("u <> v").distinct())
-        path = scratch_path(spark, "links")
-        small.write.parquet(path)
-        links = spark.read.parquet(path)
+        links = spark.read.parquet(write_scratch(small, "links"))
         state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
         if state == before:
             break

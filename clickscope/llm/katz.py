@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.llm.text import in_fold, split_words, text_chunks
-from clickscope.session import scratch_path
+from clickscope.session import write_scratch
 from clickscope.sources.tables import read_table
 
 MIN_SHARE = 1e-6
@@ -109,9 +109,9 @@ def fit_katz(training: DataFrame) -> tuple[KatzModel, DataFrame]:
     """The model of all texts of ``training``, and the stored table ``gram, n`` of all its word counts."""
     spark = training.sparkSession
     texts = training.select("text")
-    path = scratch_path(spark, "word-counts")
-    (texts.mapInArrow(_count_rows(lambda t: tokens(t)[0]), "gram long, n long")
-     .groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(path))
+    path = write_scratch(
+        texts.mapInArrow(_count_rows(lambda t: tokens(t)[0]), "gram long, n long")
+        .groupBy("gram").agg(F.sum("n").alias("n")), "word-counts")
     words = spark.read.parquet(path)
     total, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     few = lambda df: {r.n: r["count"] for r in df.where(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect()}
@@ -134,9 +134,8 @@ def fit_katz(training: DataFrame) -> tuple[KatzModel, DataFrame]:
         return before[known] * len(core) + at[known]
 
     # A pair is no more frequent than its words, so only pairs of core words can enter the core.
-    path = scratch_path(spark, "pair-counts")
-    (texts.mapInArrow(_count_rows(pairs), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-     .write.parquet(path))
+    path = write_scratch(
+        texts.mapInArrow(_count_rows(pairs), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "pair-counts")
     counted = spark.read.parquet(path)
     pair_left = discounts(few(counted))
     grams, n = _rows(counted.where(F.col("n") >= least), "gram", "n")  # at most 1 / MIN_SHARE rows
@@ -192,9 +191,9 @@ def score_texts(docs: DataFrame, model: KatzModel, words: DataFrame, *keep: str)
             ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("log", pa.float64()),
             ("rare", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))]))
 
-    path = scratch_path(docs.sparkSession, "core-scores")
-    (docs.select(F.struct(*keep).alias("kept"), local("text").alias("s"))
-     .select("kept", "s.*", F.monotonically_increasing_id().alias("row")).write.parquet(path))
+    path = write_scratch(
+        docs.select(F.struct(*keep).alias("kept"), local("text").alias("s"))
+        .select("kept", "s.*", F.monotonically_increasing_id().alias("row")), "core-scores")
     stored = docs.sparkSession.read.parquet(path)
     asked = (stored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r"))
              .select("row", F.col("r.rare").alias("gram"), F.col("r.times").alias("times")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from clickscope.llm.text import list_parts, mix, split_words, text_chunks, text_hashes, window_hashes
-from clickscope.session import scratch_path
+from clickscope.session import write_scratch
 from clickscope.sources.tables import read_table
 
 MIN_WORDS = 10
@@ -118,9 +118,9 @@ def judge_documents(docs: DataFrame, host: str = "source", max_documents: int =
     ``doc_id`` count as one document and share their removed words; other columns are left out.
     """
     spark = docs.sparkSession
-    path = scratch_path(spark, "line-counts")
-    (docs.select("doc_id", F.col(host).alias("host"), line_counter()("text").alias("c"))
-     .select("doc_id", "host", "c.*").write.parquet(path))
+    path = write_scratch(
+        docs.select("doc_id", F.col(host).alias("host"), line_counter()("text").alias("c"))
+        .select("doc_id", "host", "c.*"), "line-counts")
     counted = spark.read.parquet(path)
     lines = (counted.select("doc_id", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
              .select("doc_id", "host", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words")))

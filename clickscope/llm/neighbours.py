@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickscope.session import scratch_path
+from clickscope.session import write_scratch
 from clickscope.sources.tables import read_table
 
 SHARD_ROWS, BLOCK_ROWS = 8192, 1024
@@ -184,9 +184,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, v: a + v.cast("double") ** 2))
     rows, longest = indexed.agg(F.count("*"), F.max(norm)).first()
     shards = max(1, -(-rows // SHARD_ROWS))
-    path = scratch_path(spark, "shards")
-    (build_shards(indexed.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))), longest or 0.0)
-     .write.parquet(path))
+    path = write_scratch(
+        build_shards(indexed.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))), longest or 0.0), "shards")
     asked = clean(queries).distinct().withColumn("dims", F.size("embedding"))
     blocks = max(1, -(-asked.count() // BLOCK_ROWS))
     asked = (asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).groupBy("dims", "block")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickscope.llm.text import CHUNK_BYTES, split_words, text_chunks
-from clickscope.session import scratch_path
+from clickscope.session import write_scratch
 from clickscope.sources.tables import read_table
 
 WINDOW = 4096
@@ -218,14 +218,14 @@ def pack_documents(spark: SparkSession, docs: DataFrame, vocabulary: str, window
     Ids are little-endian 16-bit numbers, or 32-bit ones for a vocabulary that needs them.
     """
     kind = "<u2" if Tokenizer.from_str(vocabulary).get_vocab_size() <= 1 << 16 else "<u4"
-    path = scratch_path(spark, "pieces")
-    token_pieces(docs, vocabulary, window=window, kind=kind, chunk_bytes=KEPT_BYTES).write.parquet(path)
+    path = write_scratch(
+        token_pieces(docs, vocabulary, window=window, kind=kind, chunk_bytes=KEPT_BYTES), "pieces")
     return place_pieces(spark.read.parquet(path), window=window)
 
 
 def packing_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every piece of every document lies, with a checksum of its ids."""
-    path = scratch_path(spark, "pieces")
-    (token_pieces(read_table(spark, base_dir, "documents"), read_vocabulary())
-     .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens").write.parquet(path))
+    path = write_scratch(
+        token_pieces(read_table(spark, base_dir, "documents"), read_vocabulary())
+        .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), "pieces")
     return place_pieces(spark.read.parquet(path))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickscope.llm.components import connected_components
 from clickscope.llm.text import mix, split_words, text_chunks, window_hashes
-from clickscope.session import remove_scratch, scratch_path
+from clickscope.session import write_scratch
 from clickscope.sources.tables import read_table
 
 SHINGLE = 5
@@ -52,17 +52,28 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for texts in text_chunks(batch.column(1)):
             keys = batch.column(0).slice(at, len(texts))
             at += len(texts)
-            sizes, sums, checks, routes, sets = [], [], [], [], []
+            sizes, sums, checks, routes = [], [], [], []
             for s in shingle_sets(texts):
                 sizes.append(len(s))
                 sums.append(int(s.sum().astype(np.int64)) if len(s) else None)
                 checks.append(int(mix(s).sum().astype(np.int64)) if len(s) else None)
                 routes.append(np.array([(s * m).min() for m in odd]).view(np.int64) if len(s) else [])
-                sets.append(np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [keys, pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(checks, pa.int64()),
-                 pa.array(routes, pa.list_(pa.int64())), pa.array(sets, pa.binary())],
-                ["doc_id", "n_shingles", "sum", "check", "routes", "shingles"])
+                 pa.array(routes, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "sum", "check", "routes"])
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = 0
+        for texts in text_chunks(batch.column(1)):
+            keys = batch.column(0).slice(at, len(texts))
+            at += len(texts)
+            sets = []
+            for s in shingle_sets(texts):
+                short = (s >> np.uint64(32)).astype(np.uint32)  # sorted, as s is
+                sets.append(short[np.append(True, short[1:] != short[:-1])].tobytes() if len(s) else None)
+            yield pa.RecordBatch.from_arrays([keys, pa.array(sets, pa.binary())], ["id", "shingles"])
 
 
 class SignatureTree:
@@ -149,11 +160,10 @@ def _group_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _joined(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links found in the groups ``key, part`` of ``members``, stored."""
-    path = scratch_path(members.sparkSession, "tree-links")
-    (members.join(sets, "id").select("key", "part", "id", "n", "label", "shingles")
-     .repartition("key", "part").sortWithinPartitions("key", "part")
-     .mapInArrow(_group_links, "a long, b long").write.parquet(path))
-    return members.sparkSession.read.parquet(path)
+    links = (members.join(sets, "id").select("key", "part", "id", "n", "label", "shingles")
+             .repartition("key", "part").sortWithinPartitions("key", "part")
+             .mapInArrow(_group_links, "a long, b long"))
+    return members.sparkSession.read.parquet(write_scratch(links, "tree-links"))
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -162,22 +172,16 @@ def link_documents(docs: DataFrame) -> DataFrame:
     Null and empty texts have no shingles and are linked with nothing; a null ``doc_id`` has a null
     component.  Groups above ``GROUP_SIZE`` are dealt into parts by hash, differently for each route, and
     joined part by part; those that still hold several components are then joined part against part, so
-    no link is lost and no task holds a whole group.
+    no link is lost and no task holds a whole group.  ``docs`` is read up to three times: pass a stored table.
     """
     spark = docs.sparkSession
-    shingles = scratch_path(spark, "shingles")
-    (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _fingerprints, "doc_id long, n_shingles long, sum long, check long, routes array<long>, shingles binary")
-     .write.parquet(shingles))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
     same = ["n_shingles", "sum", "check"]
-    # The sets take as much room as the texts and go once all links are stored; the result reads this table.
-    path = scratch_path(spark, "fingerprints")
-    spark.read.parquet(shingles).select("doc_id", *same, "routes").write.parquet(path)
-    stored = spark.read.parquet(path)
-    path = scratch_path(spark, "distinct-sets")
-    (stored.where("doc_id is not null and n_shingles > 0").groupBy(*same)
-     .agg(F.min("doc_id").alias("id"), F.first("routes").alias("routes")).write.parquet(path))
-    distinct = spark.read.parquet(path)
+    stored = spark.read.parquet(write_scratch(texts.mapInArrow(
+        _fingerprints, "doc_id long, n_shingles long, sum long, check long, routes array<long>"), "fingerprints"))
+    distinct = spark.read.parquet(write_scratch(
+        stored.where("doc_id is not null and n_shingles > 0").groupBy(*same)
+        .agg(F.min("doc_id").alias("id"), F.first("routes").alias("routes")), "distinct-sets"))
 
     routed = distinct.select("id", F.col("n_shingles").alias("n"), F.posexplode("routes").alias("route", "least"))
     routed = routed.select("id", "n", F.xxhash64("route", "least").alias("key"))
@@ -185,12 +189,12 @@ def link_documents(docs: DataFrame) -> DataFrame:
     groups = (routed.groupBy("key").agg(F.count("*").alias("size"), F.sum(F.xxhash64("id") % (1 << 40)).alias("who"))
               .where("size > 1").groupBy("size", "who").agg(F.min("key").alias("key")))
     parts = F.ceil(F.col("size") / GROUP_SIZE).cast("int")
-    path = scratch_path(spark, "groups")
-    (routed.join(groups.select("key", parts.alias("parts")), "key")
-     .withColumn("part", F.pmod(F.xxhash64("id", "key"), F.col("parts")).cast("int")).write.parquet(path))
-    members = spark.read.parquet(path)
-    sets = (spark.read.parquet(shingles).where("doc_id is not null and n_shingles > 0").select(F.col("doc_id").alias("id"), "shingles")
-            .join(members.select("id").distinct(), "id", "left_semi"))
+    members = spark.read.parquet(write_scratch(
+        routed.join(groups.select("key", parts.alias("parts")), "key")
+        .withColumn("part", F.pmod(F.xxhash64("id", "key"), F.col("parts")).cast("int")), "groups"))
+    # Sets take as much room as texts, so they are made when a join needs them and never stored.
+    sets = (texts.where("doc_id is not null").mapInArrow(_sets, "id long, shingles binary")
+            .where("shingles is not null").join(members.select("id").distinct(), "id", "left_semi"))
     links = _joined(members.withColumn("label", F.col("id")), sets)
     component = connected_components(links)
 
@@ -203,7 +207,6 @@ def link_documents(docs: DataFrame) -> DataFrame:
                   .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
                   .withColumn("part", F.least("part", "other") * F.col("parts") + F.greatest("part", "other")))
         component = connected_components(links.union(_joined(paired.drop("other"), sets)))
-    remove_scratch(spark, shingles)
 
     named = (distinct.join(component, "id", "left")
              .select(*same, F.coalesce("component", "id").alias("component_id")))
