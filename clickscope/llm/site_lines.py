@@ -16,9 +16,6 @@ from clickscope.sources.tables import read_table
 MIN_SITES = 10
 #: Estimates within this share of the limit are checked by an exact count.
 MARGIN = 0.25
-#: A document keeps all its lines unless at least this share of its characters would be left:
-#: a page that consists of widespread lines is a copy, which near-duplicate removal judges as a whole.
-MIN_LEFT = 0.5
 SKETCH_BITS = 10
 
 
@@ -42,12 +39,12 @@ def spread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SIT
     return spread.where(sure).select("line").union(exact.select("line"))
 
 
-def remove_spread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES,
-                        min_left: float = MIN_LEFT) -> DataFrame:
+def remove_spread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and the number taken as ``removed_lines``.
 
-    Null texts and rows without ``doc_id`` stay as they are; rows that repeat a ``doc_id`` lose the
-    same lines; all other columns stay.
+    A document that would have only blank lines left stays whole: it is a copy, which near-duplicate
+    removal judges.  Null texts and rows without ``doc_id`` stay as they are; rows that repeat a
+    ``doc_id`` lose the same lines; all other columns stay.
     """
     held = (docs.where("doc_id is not null")
             .select(F.col("doc_id").alias("_doc"),
@@ -59,7 +56,7 @@ def remove_spread_lines(docs: DataFrame, site: str = "source", min_sites: int =
     joined = docs.join(held, docs["doc_id"] == held["_doc"], "left").withColumn(
         "_left", F.when(F.col("_spread").isNotNull(), left))
     cleaned = F.array_join("_left", "\n")
-    cut = F.col("_left").isNotNull() & (F.length(cleaned) >= min_left * F.length("text"))
+    cut = F.col("_left").isNotNull() & cleaned.rlike(r"[^ \t\r\n]")
     return joined.select(
         *(F.when(cut, cleaned).otherwise(F.col("text")).alias("text") if c == "text" else docs[c] for c in docs.columns),
         F.when(cut, F.size(lines) - F.size("_left")).otherwise(0).alias("removed_lines"))

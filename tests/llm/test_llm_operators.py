@@ -139,6 +139,11 @@ def test_widespread_lines_go_and_copies_stay(spark, odd, empty):
     rows = {r.doc_id: r for r in site_lines.remove_spread_lines(table(spark, texts)).collect()}
     assert all(rows[i].text == prose(i, 30) and rows[i].removed_lines == 1 for i in range(12))
     assert all(rows[i].text == texts[i] for i in range(12, 24))
+    notice = "All rights reserved. " * 20
+    mostly = [f"{prose(i, 3)}\n{notice}" for i in range(12)] + [f"{notice}\n \t\n"]
+    rows = {r.doc_id: r for r in site_lines.remove_spread_lines(table(spark, mostly)).collect()}
+    assert all(rows[i].text == prose(i, 3) and rows[i].removed_lines == 1 for i in range(12))
+    assert rows[12].text == mostly[12] and rows[12].removed_lines == 0
     assert site_lines.remove_spread_lines(odd).count() == odd.count()
     assert site_lines.remove_spread_lines(empty).count() == 0
 
