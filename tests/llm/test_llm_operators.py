@@ -160,25 +160,32 @@ def test_language_profiles_tell_languages_apart(spark, odd, empty):
 
 def test_katz_scores(spark, odd, empty, monkeypatch):
     monkeypatch.setattr(katz, "MIN_SHARE", 0.02)  # so that some words stay outside the core
-    docs = table(spark, [prose(i, 50) + f" rare{i // 2}" for i in range(30)])
-    model, words = katz.fit_katz(docs)
+    docs = table(spark, ["of the " * 3 + prose(i, 50) + f" rare{i // 2}" for i in range(30)])
+    model, tables = katz.fit_katz(docs)
     counts = Counter(w for r in docs.collect() for w in [*r.text.split(), None])
     total = sum(counts.values())
-    for r in katz.score_texts(docs, model, words, "doc_id", "text").collect():
+    for r in katz.score_texts(docs, model, tables, "doc_id", "text").collect():
         tokens = [*r.text.split(), None]
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in tokens)
         assert r.n_tokens == r.n_known == len(tokens) and r.train_tokens == total
         assert r.base_score == pytest.approx(base) and r.score < 0
-    # What follows a core word has probabilities that add up to 1 over seen and unseen words.
-    size = len(model.words)
+    # What follows any word, in the core or not, has probabilities that add up to 1 over seen and unseen words.
     left = katz.discounted(np.array([n for n in counts.values()]), model.word_left).sum() / total
     assert left + model.unseen * len(counts) == pytest.approx(1)
-    for before in range(size):
-        held = model.pairs // size == before
-        seen = model.word_probability(model.counts[model.pairs[held] % size]).sum()
-        assert 10 ** model.pair_logs[held].sum() >= 0
-        assert (10 ** model.pair_logs[held]).sum() + 10 ** model.backoff_logs[before] * (1 - seen) == pytest.approx(1)
-    assert katz.score_texts(odd, model, words, "doc_id").count() == odd.count()
+    pairs = Counter(p for r in docs.collect() for p in zip([None, *r.text.split()], [*r.text.split(), None]))
+    pair_left = katz.discounts(Counter(pairs.values()))
+    single = {w: float(model.word_probability(np.array([n]))[0]) for w, n in counts.items()}
+    chance = {p: float(katz.discounted(np.array([n]), pair_left)[0]) / counts[p[0]] for p, n in pairs.items()}
+    backoff = {w: (1 - sum(c for p, c in chance.items() if p[0] == w)) / (1 - sum(single[b] for a, b in pairs if a == w))
+               for w in counts}
+    assert 0 < len(model.words) < len(counts) and 0 < len(model.pairs) < len(pairs)
+    new = table(spark, [prose(i, 20) + f" rare{i} unseen rare{i + 1} " + prose(i, 5) for i in range(90, 100)] + ["rare1", "", "rare2 ba"])
+    for r in katz.score_texts(docs.union(new), model, tables, "text").collect():
+        words = r.text.split()
+        wanted = sum(math.log10(chance.get((a, b)) or backoff.get(a, 1) * single.get(b, model.unseen))
+                     for a, b in zip([None, *words], [*words, None]))
+        assert r.score == pytest.approx(wanted)
+    assert katz.score_texts(odd, model, tables, "doc_id").count() == odd.count()
     nothing = katz.fit_katz(empty)
     assert katz.score_texts(odd, *nothing, "doc_id").where("score is null").count() == 0
 
