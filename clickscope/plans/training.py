@@ -15,15 +15,16 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.operators.blend import blend_scores, weighted_models
 from clickscope.operators.sampling import assign_folds, holdout_split
 from clickscope.operators.weights import balanced_class_weight, class_counts, fixed_class_weight
-from clickscope.plans.boosting import FAST, SLOW, EarlyStopped, TreePreset, fit_early_stopped
+from clickscope.plans.boosting import FAST, SLOW, EarlyStopped, Fit, TreePreset, fit_early_stopped
 from clickscope.plans.features import build_test_features, build_train_features
+from clickscope.plans.trees import LEAF
 from clickscope.schemas import FEATURE_COLUMNS
 from clickscope.session import checkpoint_dir, scratch_path
 from clickscope.sources.csv_files import read_score_csv, write_single_csv
@@ -34,51 +35,35 @@ log = logging.getLogger(__name__)
 #: Learning rates searched by the tuning job, in order of preference on ties.
 TUNING_RATES = [0.3, 0.2, 0.1, 0.05, 0.01, 0.005]
 
-#: Feature rows in one partition at most while trees are fitted.
-PARTITION_ROWS = 2_000_000
-
 #: Rounds allowed in cross-validation.
 CV_MAX_ROUNDS = 999
 
 
-def model_vector(df: DataFrame) -> DataFrame:
-    """Add the seven features as a vector; a missing id becomes -1 (ids are never negative)."""
-    values = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in FEATURE_COLUMNS]
-    return df.withColumn("features", array_to_vector(F.array(*values)))
-
-
-def _parallel(df: DataFrame, rows: int) -> DataFrame:
-    """Spread a prepared table of ``rows`` rows over the cluster's cores before iterative fitting."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(cores, -(-rows // PARTITION_ROWS)))
-
-
 def labelled_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled feature rows with vector and holdout flag, checkpointed."""
+    """Labelled feature rows with the holdout flag, checkpointed."""
     checkpoint_dir(spark)
     # The split reads the rows several times; the count joins run once.
     feats = build_train_features(read_train_clicks(spark, base_dir)).checkpoint(eager=True)
-    rows = model_vector(holdout_split(feats, "row_no", seed=1))
-    rows = rows.select("row_no", "features", "is_attributed", "is_holdout")
-    return _parallel(rows, feats.count()).checkpoint(eager=True)
+    return (holdout_split(feats, "row_no", seed=1)
+            .select("row_no", *FEATURE_COLUMNS, "is_attributed", "is_holdout").checkpoint(eager=True))
 
 
 def test_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feature rows of the log to score, with vector."""
-    return model_vector(build_test_features(read_test_clicks(spark, base_dir))).select("click_id", "features")
+    """Feature rows of the log to score."""
+    return build_test_features(read_test_clicks(spark, base_dir)).select("click_id", *FEATURE_COLUMNS)
 
 
-def weighted(train: DataFrame, preset: TreePreset) -> DataFrame:
+def weighted(rows: DataFrame, preset: TreePreset) -> DataFrame:
+    """``rows`` with the preset's class weights; balanced ones follow the counts of the training part."""
     if preset.class_weighting == "balanced":
-        return balanced_class_weight(train, "is_attributed", counts=class_counts(train))
-    return fixed_class_weight(train, "is_attributed", preset.positive_weight)
+        return balanced_class_weight(rows, "is_attributed", counts=class_counts(rows.where(~F.col("is_holdout"))))
+    return fixed_class_weight(rows, "is_attributed", preset.positive_weight)
 
 
 def fit_preset(rows: DataFrame, preset: TreePreset) -> EarlyStopped:
     """Fit ``preset`` on the training part of ``rows``, stopping on the held-out part."""
-    train = weighted(rows.where(~F.col("is_holdout")), preset)
-    valid = rows.where(F.col("is_holdout"))
-    fit = fit_early_stopped({"fit": (train, valid)}, preset)["fit"]
+    folds = weighted(rows, preset).withColumn("fold", F.col("is_holdout").cast("int"))
+    fit = fit_early_stopped(folds, [Fit("fit", 1, preset.learning_rate, "fit")], preset)["fit"]
     log.info("preset %s: best round %d, stopped at %d", preset.name, fit.best_round, fit.stop_round)
     return fit
 
@@ -96,23 +81,16 @@ def curve_frame(spark: SparkSession, fit: EarlyStopped) -> DataFrame:
                                  "dataset string, round int, auc double")
 
 
-def split_counts(fit: EarlyStopped, path: str) -> DataFrame:
-    """Splits and share of split gain per feature over the kept trees.
-
-    The model is saved (its node table is parquet) and read back, so counting
-    runs as a Spark job over the nodes rather than by walking trees in Python.
-    """
-    spark = SparkSession.getActiveSession()
-    fit.model.write().overwrite().save(path)
-    nodes = spark.read.parquet(f"{path}/data")
-    inner = nodes.where((F.col("treeID") < fit.best_round) & (F.col("nodeData.leftChild") >= 0))
-    per = inner.groupBy(F.col("nodeData.split.featureIndex").alias("idx")).agg(
-        F.count(F.lit(1)).alias("splits"), F.sum("nodeData.gain").alias("gain"))
-    names = spark.createDataFrame(list(enumerate(FEATURE_COLUMNS)), "idx int, feature string")
-    joined = names.join(per, "idx", "left")
-    total = F.sum(F.coalesce("gain", F.lit(0.0))).over(Window.partitionBy())
-    return joined.select("feature", F.coalesce("splits", F.lit(0)).cast("long").alias("splits"),
-                         F.coalesce(F.col("gain") / total, F.lit(0.0)).alias("gain_share"))
+def split_counts(spark: SparkSession, fit: EarlyStopped) -> DataFrame:
+    """Splits and share of split gain per feature over the kept trees."""
+    splits, gains = np.zeros(len(FEATURE_COLUMNS), np.int64), np.zeros(len(FEATURE_COLUMNS))
+    for tree in fit.trees:
+        inner = tree.feature != LEAF
+        np.add.at(splits, tree.feature[inner], 1)
+        np.add.at(gains, tree.feature[inner], tree.gain[inner])
+    shares = gains / (gains.sum() or 1.0)
+    return spark.createDataFrame([(f, int(n), float(g)) for f, n, g in zip(FEATURE_COLUMNS, splits, shares)],
+                                 "feature string, splits long, gain_share double")
 
 
 def _fit_job(spark, base_dir, preset):
@@ -138,10 +116,10 @@ def learning_curve_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return curve_frame(spark, fit)
 
 
-def feature_importance_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def feature_importance_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Split counts and gain shares per feature of the slow-preset model."""
     _, fit = _fit_job(spark, base_dir, SLOW)
-    return split_counts(fit, f"{out_dir or scratch_path(spark, 'model-slow')}/model")
+    return split_counts(spark, fit)
 
 
 def score_clicks_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,7 +151,7 @@ def train_score_slow_job(spark: SparkSession, base_dir: str, out_dir: str | None
     """Whole slow job: as the quick one, plus the split counts per feature."""
     out_dir = out_dir or scratch_path(spark, "train-slow")
     fit, path = train_and_write(spark, base_dir, SLOW, out_dir)
-    split_counts(fit, f"{out_dir}/model").write.mode("overwrite").parquet(f"{out_dir}/feature_splits")
+    split_counts(spark, fit).write.mode("overwrite").parquet(f"{out_dir}/feature_splits")
     return read_score_csv(spark, path)
 
 
@@ -196,62 +174,60 @@ def score_and_blend_job(spark: SparkSession, base_dir: str, out_dir: str | None
     return read_score_csv(spark, path)
 
 
-def cross_validate(rows: DataFrame, preset: TreePreset, learning_rate: float | None = None,
-                   folds: int = 5, seed: int = 42, max_rounds: int = CV_MAX_ROUNDS) -> tuple[dict, DataFrame]:
-    """Fit on every fold's complement, stop on the fold-mean holdout AUC.
+def cross_validate(rows: DataFrame, preset: TreePreset, rates: list[float], folds: int = 5, seed: int = 42,
+                   max_rounds: int = CV_MAX_ROUNDS, curves: tuple[str, ...] = ("train", "valid")) -> DataFrame:
+    """AUC per round of ``preset`` at each of ``rates``, over ``folds`` folds of the training part of ``rows``.
 
-    Returns the fits and the ``(round, dataset, auc_mean, auc_std)`` curve.
+    Folds are built once and the fits of all rates grow side by side; those of one rate stop together,
+    on the mean AUC of their left-out folds.  Returns ``learning_rate, fold, dataset, round, auc`` (``curves``
+    names the data sets): one row per fit and round, far fewer than clicks.
     """
-    train_part = rows.where(~F.col("is_holdout"))
-    with_fold = assign_folds(train_part, "row_no", seed).checkpoint(eager=True)
-    fits = {}
-    for k in range(folds):
-        tr = weighted(with_fold.where(F.col("fold") != k), preset)
-        va = with_fold.where(F.col("fold") == k)
-        fits[f"fold{k}"] = (tr, va)
-    results = fit_early_stopped(fits, preset, learning_rate, max_rounds=max_rounds, combine="mean")
-    spark = rows.sparkSession
-    cells = [(tag, ds, int(r), a) for tag, res in results.items() for ds, r, a in res.curve]
-    curve = spark.createDataFrame(cells, "fold string, dataset string, round int, auc double")
-    summary = curve.groupBy("round", "dataset").agg(F.avg("auc").alias("auc_mean"),
-                                                    F.stddev_pop("auc").alias("auc_std"))
-    return results, summary
+    parts = weighted(assign_folds(rows.where(~F.col("is_holdout")), "row_no", seed, folds)
+                     .withColumn("is_holdout", F.lit(False)), preset).checkpoint(eager=True)
+    fits = [Fit(f"{rate}/{fold}", fold, rate, str(rate)) for rate in rates for fold in range(folds)]
+    done = fit_early_stopped(parts, fits, preset, max_rounds=max_rounds, curves=curves)
+    cells = [(fit.learning_rate, fit.left_out, *cell) for fit in fits for cell in done[fit.name].curve]
+    return rows.sparkSession.createDataFrame(
+        cells, "learning_rate double, fold int, dataset string, round int, auc double")
+
+
+def fold_means(curves: DataFrame) -> DataFrame:
+    """Mean and spread over folds of the AUC of every rate, round and data set."""
+    return curves.groupBy("learning_rate", "round", "dataset").agg(
+        F.avg("auc").alias("auc_mean"), F.stddev_pop("auc").alias("auc_std"))
 
 
 def cross_validate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five-fold AUC per round of the quick preset, stopping on the fold mean."""
-    rows = labelled_rows(spark, base_dir)
-    _, summary = cross_validate(rows, FAST)
-    return summary.select(F.col("round").cast("int"), "dataset", "auc_mean", "auc_std")
+    curves = cross_validate(labelled_rows(spark, base_dir), FAST, [FAST.learning_rate])
+    return fold_means(curves).select("round", "dataset", "auc_mean", "auc_std")
 
 
-def tune_learning_rate_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                           rates: list[float] = TUNING_RATES, parallel_rates: int = 2) -> DataFrame:
-    """Cross-validate the quick preset at each rate and choose the highest AUC.
+def choose_rate(means: DataFrame, rates: list[float]) -> DataFrame:
+    """``learning_rate, best_round, auc_mean, chosen`` for each of ``rates`` from their fold means.
 
-    Ties go to the earlier rate in ``rates``.  Each rate's curve is written to
-    ``<out_dir>/curves``.  ``parallel_rates`` rates (each with its five folds)
-    are cross-validated at a time, bounding the memory held by concurrent fits.
+    A rate's best round is the first with its highest mean; the rate with the highest mean is chosen,
+    ties going to the earlier one in ``rates``.
     """
-    out_dir = out_dir or scratch_path(spark, "tuning")
-    rows = labelled_rows(spark, base_dir)
+    spark = means.sparkSession
+    order = spark.createDataFrame([(float(rate), i) for i, rate in enumerate(rates)], "learning_rate double, place int")
+    first = F.struct(F.col("auc_mean"), -F.col("round"))
+    best = (means.where((F.col("dataset") == "valid") & F.col("auc_mean").isNotNull()).groupBy("learning_rate")
+            .agg(F.max_by("round", first).alias("best_round"), F.max("auc_mean").alias("auc_mean")))
+    ranked = Window.orderBy(F.desc_nulls_last("auc_mean"), "place")  # one row per rate
+    return (order.join(best, "learning_rate", "left").withColumn("chosen", F.row_number().over(ranked) == 1)
+            .select("learning_rate", "best_round", "auc_mean", "chosen"))
 
-    def one(rate):
-        results, summary = cross_validate(rows, FAST, rate)
-        best = next(iter(results.values())).best_round
-        return rate, best, summary.withColumn("learning_rate", F.lit(rate))
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel_rates)) as pool:
-        outcomes = list(pool.map(one, rates))
-    curves = None
-    picks = []
-    for rate, best, summary in outcomes:
-        curves = summary if curves is None else curves.unionByName(summary)
-        row = summary.where((F.col("dataset") == "valid") & (F.col("round") == best)).collect()
-        picks.append((rate, best, row[0]["auc_mean"] if row else None))
-    curves.write.mode("overwrite").parquet(f"{out_dir}/curves")
-    ranked = sorted(range(len(picks)), key=lambda i: (-(picks[i][2] if picks[i][2] is not None else -1.0), i))
-    chosen = ranked[0]
-    log.info("chosen learning rate %s with AUC %s", picks[chosen][0], picks[chosen][2])
-    return spark.createDataFrame([(float(r), int(b), a, i == chosen) for i, (r, b, a) in enumerate(picks)],
-                                 "learning_rate double, best_round int, auc_mean double, chosen boolean")
+
+def tune_learning_rate_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                           rates: list[float] = TUNING_RATES) -> DataFrame:
+    """Cross-validate the quick preset at each rate and choose the one with the highest AUC.
+
+    The curve of every rate is written to ``<out_dir>/curves``.
+    """
+    curves = f"{out_dir or scratch_path(spark, 'tuning')}/curves"
+    fold_means(cross_validate(labelled_rows(spark, base_dir), FAST, rates, curves=("valid",))).write.parquet(curves)
+    chosen = choose_rate(spark.read.parquet(curves), rates)
+    for row in chosen.where("chosen").collect():
+        log.info("chosen learning rate %s with AUC %s", row.learning_rate, row.auc_mean)
+    return chosen

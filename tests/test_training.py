@@ -1,11 +1,15 @@
 import dataclasses
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from clickscope.operators.auc import roc_auc_value
-from clickscope.plans.boosting import FAST, fit_early_stopped, probability, staged_margins
-from clickscope.plans.training import model_vector
+from clickscope.plans.boosting import FAST, SLOW, Fit, fit_early_stopped
+from clickscope.plans.training import (TUNING_RATES, choose_rate, cross_validate, fold_means, holdout_scores,
+                                       labelled_rows, fit_preset, split_counts, tune_learning_rate_job)
+from clickscope.plans.trees import LEAF, rank_quality
 
 
 def planted(spark, n=4000, seed=3):
@@ -19,31 +23,111 @@ def planted(spark, n=4000, seed=3):
                      rng.randint(1, 9), rng.randint(1, 40), int(rng.random() < p)))
     df = spark.createDataFrame(rows, "row_no long, app int, device int, os int, channel int, hour int, "
                                      "clickt_ip long, clickf_ip long, is_attributed int")
-    return model_vector(df).withColumn("weight", F.when(F.col("is_attributed") == 1, 9.0).otherwise(1.0))
+    return df.withColumn("is_holdout", F.col("row_no") % 10 == 0)
+
+
+def folds_of(df):
+    return df.withColumn("weight", F.lit(1.0)).withColumn("fold", F.col("is_holdout").cast("int"))
 
 
 def test_early_stopped_fit_learns_and_stops(spark):
     df = planted(spark)
-    train, valid = df.where("row_no % 10 != 0"), df.where("row_no % 10 = 0")
     preset = dataclasses.replace(FAST, max_rounds=30, patience=5)
-    fit = fit_early_stopped({"m": (train, valid)}, preset)["m"]
+    fit = fit_preset(df, preset)
     assert 1 <= fit.best_round <= fit.stop_round <= 30
     rounds = sorted({r for _, r, _ in fit.curve})
     assert rounds == list(range(1, fit.stop_round + 1))
-    scored = fit.score(valid)
+    scored = fit.score(df.where("is_holdout"))
     assert scored.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     assert roc_auc_value(scored, "is_attributed", "score") > 0.75
     best_valid = [a for ds, r, a in fit.curve if ds == "valid" and r == fit.best_round][0]
     assert abs(roc_auc_value(scored, "is_attributed", "score") - best_valid) < 1e-9
 
 
-def test_staged_margin_of_all_trees_matches_model(spark):
-    df = planted(spark, 1500)
-    preset = dataclasses.replace(FAST, max_rounds=6, patience=50)
-    fit = fit_early_stopped({"m": (df, df)}, preset)["m"]
-    model = fit.model
-    mine = staged_margins(model, df).withColumn("p", probability("margin"))
-    theirs = model.transform(df).select("row_no", F.col("probability"))
-    from pyspark.ml.functions import vector_to_array
-    joined = mine.join(theirs.withColumn("q", vector_to_array("probability")[1]), "row_no")
-    assert joined.where(F.abs(F.col("p") - F.col("q")) > 1e-9).count() == 0
+def test_fits_in_tasks_and_together_are_equal(spark):
+    rows = folds_of(planted(spark, 1500))
+    preset = dataclasses.replace(FAST, max_rounds=13, patience=4, max_depth=3)
+    fits = [Fit("a", 1, 0.3, "a"), Fit("b", 0, 0.1, "b")]
+    alone = fit_early_stopped(rows, fits, preset)
+    together = fit_early_stopped(rows, fits, preset, task_rows=0)
+    for name in ("a", "b"):
+        one, other = alone[name], together[name]
+        assert (one.best_round, one.stop_round) == (other.best_round, other.stop_round)
+        assert np.allclose([x[2] for x in one.curve], [x[2] for x in other.curve], atol=1e-12)
+        for x, y in zip(one.trees, other.trees, strict=True):
+            assert (x.feature == y.feature).all() and (x.cut == y.cut).all() and (x.value == y.value).all()
+
+
+def test_scores_follow_the_trees(spark):
+    rows = folds_of(planted(spark, 800))
+    preset = dataclasses.replace(FAST, max_rounds=4, patience=50, max_depth=3)
+    fit = fit_early_stopped(rows, [Fit("m", 1, 0.3, "m")], preset)["m"]
+    names = ["app", "device", "os", "channel", "hour", "clickt_ip", "clickf_ip"]
+    for row in fit.score(rows).limit(50).collect():
+        margin = fit.base
+        for tree in fit.trees:
+            node = 0
+            while tree.feature[node] != LEAF:
+                f = tree.feature[node]
+                below = row[names[f]] <= fit.edges[f][tree.cut[node]] if tree.cut[node] < len(fit.edges[f]) else True
+                node = 2 * node + (1 if below else 2)
+            margin += tree.value[node]
+        assert row.score == pytest.approx(1 / (1 + np.exp(-margin)), abs=1e-12)
+
+
+def test_one_class_or_no_held_out_rows(spark):
+    preset = dataclasses.replace(FAST, max_rounds=3, patience=2)
+    fit = fit_preset(planted(spark, 300).withColumn("is_attributed", F.lit(0)), preset)
+    assert fit.best_round == 3 and {a for _, _, a in fit.curve} == {None}
+
+
+def test_rank_quality_counts_ties_half():
+    assert rank_quality(np.array([1, 0, 0, 1]), np.array([.5, .5, .1, .9])) == 3.5 / 4
+    assert rank_quality(np.array([1, 1]), np.array([.5, .2])) is None
+
+
+def test_splits_add_up(spark):
+    fit = fit_preset(planted(spark), dataclasses.replace(SLOW, max_rounds=8))
+    rows = split_counts(spark, fit).collect()
+    assert [r.feature for r in rows] == ["app", "device", "os", "channel", "hour", "clickt_ip", "clickf_ip"]
+    assert sum(r.splits for r in rows) == sum(int((t.feature != LEAF).sum()) for t in fit.trees) > 0
+    assert sum(r.gain_share for r in rows) == pytest.approx(1)
+    assert {r.feature for r in sorted(rows, key=lambda r: -r.gain_share)[:2]} == {"app", "channel"}
+
+
+def test_cross_validation_stops_on_the_fold_mean(spark):
+    preset = dataclasses.replace(FAST, patience=3, max_depth=3)
+    curves = cross_validate(planted(spark, 2000), preset, [0.3], max_rounds=25)
+    means = {(r["round"], r.dataset): r.auc_mean for r in fold_means(curves).collect()}
+    last = max(r for r, _ in means)
+    assert set(means) == {(r, d) for r in range(1, last + 1) for d in ("train", "valid")}
+    valid = [means[r, "valid"] for r in range(1, last + 1)]
+    best = valid.index(max(valid)) + 1
+    assert last == min(25, best + 3) and max(valid) > 0.75
+    assert curves.select("fold").distinct().count() == 5
+
+
+def test_rate_with_highest_mean_is_chosen(spark):
+    means = spark.createDataFrame(
+        [(0.3, 1, "valid", 0.7), (0.3, 2, "valid", 0.8), (0.3, 3, "valid", 0.8), (0.3, 4, "train", 0.99),
+         (0.1, 1, "valid", 0.8), (0.05, 1, "valid", None)],
+        "learning_rate double, round int, dataset string, auc_mean double")
+    rows = {r.learning_rate: tuple(r)[1:] for r in choose_rate(means, [0.3, 0.1, 0.05]).collect()}
+    assert rows == {0.3: (2, 0.8, True), 0.1: (1, 0.8, False), 0.05: (None, None, False)}
+
+
+def test_tuning_reports_every_rate_and_chooses_one(spark, sf01, tmp_path):
+    rows = tune_learning_rate_job(spark, sf01, str(tmp_path)).collect()
+    assert sorted(r.learning_rate for r in rows) == sorted(TUNING_RATES)
+    chosen, = [r for r in rows if r.chosen]
+    assert chosen.auc_mean == max(r.auc_mean for r in rows) > 0.7
+    curves = spark.read.parquet(f"{tmp_path}/curves")
+    for r in rows:
+        assert curves.where((F.col("learning_rate") == r.learning_rate) & (F.col("round") == r.best_round + 20)).count()
+
+
+def test_both_presets_rank_held_out_clicks(spark, data_dir):
+    rows = labelled_rows(spark, f"{data_dir}/sf0.1")
+    for preset in (FAST, SLOW):
+        scores = holdout_scores(rows, fit_preset(rows, preset))
+        assert roc_auc_value(scores, "is_attributed", "score") >= 0.75
