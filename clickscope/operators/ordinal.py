@@ -15,15 +15,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Rows that one range holds at most, about; larger tables are cut into more ranges.
+RANGE_ROWS = 500_000
+
+
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
         return max(1, int(buckets))
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(8, 4 * parts)
+    return max(8, -(-df.count() // RANGE_ROWS))
+
+
+def _rank_error(buckets: int) -> float:
+    """How far a boundary may lie from its rank: a fraction of a range."""
+    return min(0.001, 0.25 / buckets)
 
 
-def add_range_bucket(df: DataFrame, key: Column, name: str, buckets: int | None = None,
-                     rel_error: float = 0.001) -> DataFrame:
+def add_range_bucket(df: DataFrame, key: Column, name: str, buckets: int | None = None) -> DataFrame:
     """Add ``name``: the index of the quantile range of ``key`` holding each row.
 
     Ranges ascend with ``key``; null keys get the last index.  Only the range
@@ -31,7 +38,7 @@ def add_range_bucket(df: DataFrame, key: Column, name: str, buckets: int | None
     """
     nb = _bucket_count(df, buckets)
     keyed = df.withColumn("_rb_key", key.cast("double"))
-    bounds = keyed.approxQuantile("_rb_key", [i / nb for i in range(1, nb)], rel_error) if nb > 1 else []
+    bounds = keyed.approxQuantile("_rb_key", [i / nb for i in range(1, nb)], _rank_error(nb)) if nb > 1 else []
     inner = sorted({b for b in bounds if b is not None and b not in (float("-inf"), float("inf"))})
     if not inner:
         return keyed.withColumn(name, F.when(F.col("_rb_key").isNull(), F.lit(1.0))
@@ -43,20 +50,19 @@ def add_range_bucket(df: DataFrame, key: Column, name: str, buckets: int | None
 
 
 def with_ordinal(df: DataFrame, order: list[Column], key: Column, name: str = "ordinal",
-                 buckets: int | None = None, total_col: str | None = None,
-                 rel_error: float = 0.001) -> DataFrame:
+                 buckets: int | None = None, total_col: str | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in the total ``order``.
 
     ``order`` must be a total order (end it with a unique column) whose leading
     part ascends with the numeric ``key``; null keys sort last.  ``buckets``
-    sets how many value ranges share the work.  With ``total_col`` the row count
+    sets how many value ranges share the work (default: one for every ``RANGE_ROWS`` rows).  With ``total_col`` the row count
     of ``df`` is added as well.
     """
     nb = _bucket_count(df, buckets)
     tmp_key, tmp_bucket, tmp_size, tmp_off = "_ord_key", "_ord_bucket", "_ord_size", "_ord_off"
     keyed = df.withColumn(tmp_key, key.cast("double"))
     probs = [i / nb for i in range(1, nb)]
-    bounds = keyed.approxQuantile(tmp_key, probs, rel_error) if probs else []
+    bounds = keyed.approxQuantile(tmp_key, probs, _rank_error(nb)) if probs else []
     splits = sorted({b for b in bounds if b is not None})
     splits = [float("-inf")] + [b for b in splits if b not in (float("-inf"), float("inf"))] + [float("inf")]
     if len(splits) < 3:
