@@ -9,6 +9,7 @@ that letter alone; a word whose own two halves make the pair lacks it.  So equal
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -121,36 +122,47 @@ def _node_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["before", "behind", "role", "n", "place"])
 
 
+def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``place, n_near, n, back`` of the words in each pair of nodes, which come sorted: the whole word, then by count."""
+    held = np.zeros((5, 0), np.int64)
+    for batch in chain(batches, [None]):
+        rows = held if batch is None else np.hstack([held, [c.to_numpy().astype(np.int64) for c in batch.columns]])
+        new = np.flatnonzero((np.diff(rows[0]) != 0) | (np.diff(rows[1]) != 0)) + 1
+        cut = rows.shape[1] if batch is None else int(new[-1]) if len(new) else 0  # the last pair may go on
+        rows, held = rows[:, :cut], rows[:, cut:]
+        if not cut:
+            continue
+        begin = np.append(0, new[new < cut])
+        size = np.diff(begin, append=cut)
+        owner = np.repeat(np.arange(len(begin)), size)
+        _, _, role, n, place = rows
+        at, last, whole = np.arange(cut), role == LAST, role[begin] == WHOLE
+        top = begin + whole  # the commonest of the words with a letter between the nodes
+        count = size[owner] - 1 - (whole[owner] & ~last)
+        beside = np.where(at == top[owner], at + 1, top[owner])
+        best = np.where(size[owner] - whole[owner] > 1, np.minimum(beside, cut - 1), begin[owner])
+        shorter = last & whole[owner]
+        rank = n[begin[owner]] - n[best], place[best] - place[begin[owner]]
+        best = np.where(shorter & ((rank[0] > 0) | ((rank[0] == 0) & (rank[1] > 0))), begin[owner], best)
+        # The whole word has as near words only those whose letter is not repeated.
+        count[begin[whole]] = np.add.reduceat(last.astype(np.int64), begin)[whole]
+        best[begin[whole]] = np.minimum(np.minimum.reduceat(np.where(last, at, cut - 1), begin)[whole], cut - 1)
+        some = count > 0
+        yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (place, count, n[best], -place[best])],
+                                         ["place", "n_near", "n", "back"])
+
+
 def near_words(numbered: DataFrame) -> DataFrame:
     """``place, n_near, best``: how many near words a word has, and the commonest (``n``, minus its place).
 
     Words without any are left out.  The words of one pair differ in a single letter, so there are no more
     of them than letters; each takes the count and the best of the others, and no pairs of words are made.
     """
-    pairs = numbered.mapInArrow(_node_pairs, "before long, behind long, role int, n long, place long")
-    entry = F.struct("n", (-F.col("place")).alias("back"), "role")
-    groups = (pairs.groupBy("before", "behind")
-              .agg(F.max(F.when(F.col("role") == WHOLE, entry)).alias("whole"),
-                   F.sort_array(F.collect_list(F.when(F.col("role") != WHOLE, entry)), asc=False).alias("others"))
-              .where((F.size("others") > 1) | (F.col("whole").isNotNull() & (F.size("others") > 0))))
-
-    def result(own, count, best):
-        bare = F.when(best.isNotNull(), F.struct(best["n"].alias("n"), best["back"].alias("back")))
-        return F.struct((-own["back"]).alias("place"), count.cast("long").alias("n_near"), bare.alias("best"))
-
-    whole, others = F.col("whole"), F.col("others")
-    last = F.filter(others, lambda x: x["role"] == LAST)
-
-    def of_other(x):
-        beside = F.when(others[0]["back"] == x["back"], F.get(others, F.lit(1))).otherwise(others[0])
-        shorter = F.when(x["role"] == LAST, whole)
-        return result(x, F.size(others) - 1 + shorter.isNotNull().cast("int"), F.greatest(beside, shorter))
-
-    found = F.concat(F.transform(others, of_other),
-                     F.when(whole.isNotNull(), F.array(result(whole, F.size(last), F.get(last, F.lit(0)))))
-                     .otherwise(F.array()))
-    return (groups.select(F.explode(found).alias("f")).select("f.*").where("n_near > 0")
-            .groupBy("place").agg(F.sum("n_near").alias("n_near"), F.max("best").alias("best")))
+    return (numbered.mapInArrow(_node_pairs, "before long, behind long, role int, n long, place long")
+            .repartition("before", "behind")
+            .sortWithinPartitions("before", "behind", F.col("role") != WHOLE, F.desc("n"), "place")
+            .mapInArrow(_nearest, "place long, n_near long, n long, back long")
+            .groupBy("place").agg(F.sum("n_near").alias("n_near"), F.max(F.struct("n", "back")).alias("best")))
 
 
 def group_variants(words: DataFrame, ratio: int = 2) -> DataFrame:
@@ -162,7 +174,8 @@ def group_variants(words: DataFrame, ratio: int = 2) -> DataFrame:
     if ratio < 2:
         raise ValueError("a ratio of 2 or more is needed, so that following forms comes to an end")
     spark = words.sparkSession
-    words = number_nodes(words.select("word", F.col("n").cast("long")), "word", "prefixes", "place")
+    words = spark.read.parquet(write_scratch(words.select("word", F.col("n").cast("long")), "word-counts"))
+    words = number_nodes(words, "word", "prefixes", "place")
     turned = number_nodes(words.withColumn("turned", F.reverse("word")), "turned", "suffixes", "turned_place")
     numbered = spark.read.parquet(write_scratch(turned.drop("turned", "turned_place"), "word-nodes"))
     own = numbered.select("place", "word", "n")
