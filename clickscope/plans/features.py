@@ -59,6 +59,19 @@ def build_test_features(test: DataFrame, method: str = "aggregate") -> DataFrame
     return build_features(test, "click_id", None, method)
 
 
+def look_up_features(clicks: DataFrame, counts: DataFrame, key: str = "click_id") -> DataFrame:
+    """``key`` and the seven features, with click counts from a table of counts kept by a stream.
+
+    ``counts`` has ``feature, ip, day, hour, app, clicks``.  Clicks without a count, as those without address,
+    time or app, are left out.
+    """
+    rows = add_time_parts(clicks)
+    for name, keys in (("clickt_ip", ["ip", "day", "hour"]), ("clickf_ip", ["ip", "app"])):
+        found = counts.where(F.col("feature") == name).select(*keys, F.col("clicks").alias(name))
+        rows = rows.join(found, keys)
+    return rows.select(key, *FEATURE_COLUMNS)
+
+
 def feature_array(features: list[str] = FEATURE_COLUMNS):
     """The features as ``ARRAY<DOUBLE>``; a null value becomes NaN."""
     return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in features])

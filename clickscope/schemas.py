@@ -21,6 +21,7 @@ FEATURE_COLUMNS = ["app", "device", "os", "channel", "hour", "clickt_ip", "click
 
 #: Declared Spark type of every click-log column a landed file may carry.
 CLICK_FIELD_TYPES = {
+    "row_no": T.LongType(),
     "ip": T.LongType(),
     "app": T.IntegerType(),
     "device": T.IntegerType(),
@@ -33,8 +34,7 @@ CLICK_FIELD_TYPES = {
 }
 
 TRAIN_SCHEMA = T.StructType(
-    [T.StructField("row_no", T.LongType())]
-    + [T.StructField(c, CLICK_FIELD_TYPES[c]) for c in TRAIN_COLUMNS[1:]])
+    [T.StructField(c, CLICK_FIELD_TYPES[c]) for c in TRAIN_COLUMNS])
 
 TEST_SCHEMA = T.StructType([T.StructField(c, CLICK_FIELD_TYPES[c]) for c in TEST_COLUMNS])
 
