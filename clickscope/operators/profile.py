@@ -114,6 +114,20 @@ def entity_totals(df: DataFrame, key: str = "ip", label: str = "is_attributed")
                               F.sum(label).cast("long").alias("conversions")))
 
 
+def expected_conversions(df: DataFrame, key: str = "ip", group: str = "app", label: str = "is_attributed") -> DataFrame:
+    """Per ``key`` its clicks, conversions and the conversions to expect from the rate of each click's ``group``.
+
+    Rows without ``key`` or ``group`` are left out.  Clicks are added up per pair before anything is joined, so
+    that neither a busy address nor a popular app gathers in one task.
+    """
+    pairs = (df.dropna(subset=[key, group]).groupBy(key, group)
+             .agg(F.count(F.lit(1)).alias("clicks"), F.sum(label).cast("long").alias("conversions")))
+    rates = pairs.groupBy(group).agg((F.sum("conversions") / F.sum("clicks")).alias("_rate"))
+    return (pairs.join(rates, group).groupBy(key)
+            .agg(F.sum("clicks").alias("clicks"), F.sum("conversions").alias("conversions"),
+                 F.sum(F.col("clicks") * F.col("_rate")).alias("expected_conversions")))
+
+
 def clicks_per_entity(df: DataFrame, key: str = "ip") -> DataFrame:
     """Rows, different ``key`` values (null counted once) and their ratio."""
     out = df.agg(F.count(F.lit(1)).alias("row_count"),

@@ -2,19 +2,20 @@
 
 Every choice comes from a seeded hash of the row key, so it is the same on
 every run and under any partitioning, and it ignores labels and values.  Exact
-sizes (a held-out ``ceil(0.1 n)``, fold sizes differing by at most one) come
-from ranking rows by that hash with the parallel ordinal.
+sizes come from that hash too: a held-out ``ceil(0.1 n)`` by the hash at that rank, folds whose sizes differ by
+at most one by ranking rows with the parallel ordinal.
 """
 
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscope.functions.numeric import seeded_hash, seeded_unit
-from clickscope.operators.ordinal import with_ordinal
+from clickscope.operators.ordinal import value_at_rank, with_ordinal
 
 
 def _hash_rank(df: DataFrame, key: str, seed: int, name: str) -> DataFrame:
@@ -25,12 +26,20 @@ def _hash_rank(df: DataFrame, key: str, seed: int, name: str) -> DataFrame:
 
 def holdout_split(df: DataFrame, key: str = "row_no", seed: int = 1, fraction: float = 0.1,
                   flag: str = "is_holdout") -> DataFrame:
-    """Add ``flag``: true for exactly ``ceil(fraction * rows)`` pseudo-random rows."""
-    ranked = _hash_rank(df, key, seed, "_hrank")
-    # Decimal arithmetic keeps ceil(fraction * n) exact for any row count.
-    held = F.col("_hrank") <= F.ceil(F.col("_n").cast("decimal(38,0)")
-                                     * F.lit(str(fraction)).cast("decimal(20,12)"))
-    return ranked.withColumn(flag, held).drop("_hrank", "_n")
+    """Add ``flag``: true for exactly ``ceil(fraction * rows)`` pseudo-random rows.
+
+    ``key`` is a whole number without repeats.  The rows with the smallest hashes are held out: the hash of
+    the last one is looked up by counting, so rows are compared with one value and never ranked.
+    """
+    hashed = df.select(key, seeded_hash(seed, key).alias("_h"))
+    held = math.ceil(Fraction(str(fraction)) * df.count())
+    last = value_at_rank(hashed, "_h", held) if held else None
+    if last is None:
+        return df.withColumn(flag, F.lit(False))
+    equal = hashed.where(F.col("_h") == last)
+    last_key = value_at_rank(equal, key, held - hashed.where(F.col("_h") < last).count())
+    own = seeded_hash(seed, key)
+    return df.withColumn(flag, (own < last) | ((own == last) & (F.col(key) <= last_key)))
 
 
 def assign_folds(df: DataFrame, key: str = "row_no", seed: int = 42, folds: int = 5,

@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.operators import profile, sketches, topk
+from clickscope.operators.auc import roc_auc
 from clickscope.operators.counts import group_count
 from clickscope.operators.sampling import uniform_sample
 from clickscope.operators.slices import row_range_slice, row_tail_slice, sort_clicks_by_time
 from clickscope.functions.time import add_time_parts
-from clickscope.schemas import CATEGORY_COLUMNS
+from clickscope.plans.features import build_train_features
+from clickscope.schemas import CATEGORY_COLUMNS, FEATURE_COLUMNS
+from clickscope.session import checkpoint_dir, scratch_path
 from clickscope.sources.tables import read_test_clicks, read_train_clicks
 
 
@@ -150,15 +153,21 @@ def heavy_ips_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketches.heavy_hitters(_train(spark, base_dir, ["ip"]), "ip")
 
 
+def expected_conversions_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conversions of each address beside those its apps would lead one to expect; far too few hint at fake clicks."""
+    return profile.expected_conversions(_train(spark, base_dir, ["ip", "app", "is_attributed"]))
+
+
 def feature_auc_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """AUC of each model feature used alone as a score for the label."""
-    from clickscope.operators.auc import roc_auc
-    from clickscope.plans.features import build_train_features
-    from clickscope.schemas import FEATURE_COLUMNS
+    """AUC of each model feature used alone as a score for the label; one row per feature, values or not."""
+    checkpoint_dir(spark)
     feats = build_train_features(_train(spark, base_dir))
     long = (feats.select("is_attributed", *[F.col(c).cast("double") for c in FEATURE_COLUMNS])
             .unpivot(["is_attributed"], FEATURE_COLUMNS, "feature", "value"))
-    return roc_auc(long, "is_attributed", "value", ["feature"])
+    found = roc_auc(long, "is_attributed", "value", ["feature"], materialize=True)
+    every = spark.createDataFrame([(c,) for c in FEATURE_COLUMNS], "feature string")
+    return every.join(found, "feature", "left").select(
+        "feature", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("positives", "negatives")], "auc")
 
 
 #: Reports of the exploration pass, in the order they are written.
@@ -183,7 +192,6 @@ def exploration_job(spark: SparkSession, base_dir: str, size: int = 100_000, see
     Draws the sample once (checkpointed), writes every report as a table under
     ``out_dir`` and returns ``(report, rows, path)`` for each.
     """
-    from clickscope.session import scratch_path
     out_dir = out_dir or scratch_path(spark, "exploration")
     sample = uniform_sample(_train(spark, base_dir), size, seed).checkpoint(eager=True)
     written = []

@@ -185,3 +185,10 @@ SELECT feature, CAST(sum(p) AS BIGINT) AS positives, CAST(sum(n) AS BIGINT) AS n
        CASE WHEN sum(p) > 0 AND sum(n) > 0 THEN sum(p * (below + n / 2.0)) / (sum(p) * sum(n)) END AS auc
 FROM c GROUP BY feature
 """
+
+EXPECTED_CONVERSIONS_SQL = """
+WITH c AS (SELECT ip, app, is_attributed FROM train_clicks WHERE ip IS NOT NULL AND app IS NOT NULL),
+     r AS (SELECT app, avg(is_attributed) AS rate FROM c GROUP BY app)
+SELECT ip, count(*) AS clicks, CAST(sum(is_attributed) AS BIGINT) AS conversions, sum(rate) AS expected_conversions
+FROM c JOIN r USING (app) GROUP BY ip
+"""

@@ -39,13 +39,17 @@ TUNING_RATES = [0.3, 0.2, 0.1, 0.05, 0.01, 0.005]
 CV_MAX_ROUNDS = 999
 
 
+def split_features(clicks: DataFrame) -> DataFrame:
+    """Feature rows of labelled ``clicks`` with the holdout flag, checkpointed."""
+    checkpoint_dir(clicks.sparkSession)
+    # The split and the fits read the rows several times; the count joins run once.
+    feats = build_train_features(clicks).checkpoint(eager=True)
+    return holdout_split(feats, "row_no", seed=1).select("row_no", *FEATURE_COLUMNS, "is_attributed", "is_holdout")
+
+
 def labelled_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled feature rows with the holdout flag, checkpointed."""
-    checkpoint_dir(spark)
-    # The split reads the rows several times; the count joins run once.
-    feats = build_train_features(read_train_clicks(spark, base_dir)).checkpoint(eager=True)
-    return (holdout_split(feats, "row_no", seed=1)
-            .select("row_no", *FEATURE_COLUMNS, "is_attributed", "is_holdout").checkpoint(eager=True))
+    """Feature rows of the labelled log with the holdout flag, checkpointed."""
+    return split_features(read_train_clicks(spark, base_dir))
 
 
 def test_rows(spark: SparkSession, base_dir: str) -> DataFrame:
