@@ -10,10 +10,12 @@ of the corpus, and pieces then look up their place by length and rank.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,16 +33,32 @@ KEPT_BYTES = 4 << 20
 #: Distinct words whose ids a worker remembers between batches.
 CACHED_WORDS = 600_000
 
-_caches: dict[int, tuple[Tokenizer, dict[str, bytes]]] = {}
+#: Per vocabulary: the tokenizer, a pattern that finds its special tokens in any case, and the ids of known words.
+_caches: dict[int, tuple[Tokenizer, str, dict[str, bytes]]] = {}
 
 
-def _word_cache(vocabulary: str) -> tuple[Tokenizer, dict[str, bytes]]:
+def _checked_tokenizer(vocabulary: str) -> tuple[Tokenizer, str]:
+    """The tokenizer and its special-token pattern; an error if a text's ids aren't those of its words."""
+    tokenizer = Tokenizer.from_str(vocabulary)
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+
+    def ids(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    words = ["Don't", "STOP", "me,", "now!", "é", "12ab"]
+    stems = [part for word in words for part in _stem(word) if part]
+    if ids(" " + "\n ".join(words) + "\t") != [i for part in stems for i in ids(part)] or any(re.search(r"\s", t) for t in special):
+        raise ValueError("the vocabulary must ignore case and white space, and part words from the marks behind them")
+    return tokenizer, "|".join(map(re.escape, special)) or "$^"
+
+
+def _word_cache(vocabulary: str) -> tuple[Tokenizer, str, dict[str, bytes]]:
     key = hash(vocabulary)
     if key not in _caches:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _caches[key] = Tokenizer.from_str(vocabulary), {}
-    if len(_caches[key][1]) > CACHED_WORDS:
-        _caches[key][1].clear()
+        _caches[key] = *_checked_tokenizer(vocabulary), {}
+    if len(_caches[key][2]) > CACHED_WORDS:
+        _caches[key][2].clear()
     return _caches[key]
 
 
@@ -62,9 +80,11 @@ def encode_words(texts: pa.Array, vocabulary: str) -> tuple[np.ndarray, np.ndarr
     The vocabulary drops white space and never joins across it, so a text's ids are those of
     its words in order, and each distinct word is encoded once.
     """
-    tokenizer, cache = _word_cache(vocabulary)
+    tokenizer, special, cache = _word_cache(vocabulary)
     words = split_words(texts)
-    stems = [_stem(w) if w else ("", "") for w in words.dictionary.to_pylist()]
+    # Special tokens are told by their case, so words that look like one stay as they are.
+    marked = pc.match_substring_regex(words.dictionary, special, ignore_case=True).to_pylist()
+    stems = [(w, "") if whole or not w else _stem(w) for w, whole in zip(words.dictionary.to_pylist(), marked)]
     new = list({part for stem in stems for part in stem if part not in cache})
     for part, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
         cache[part] = np.array(encoding.ids, "<u4").tobytes()

@@ -2,7 +2,8 @@
 
 The encoder keeps an agenda of adjacent symbol pairs ordered by the score of the piece
 they would form; the best pair merges first and its new neighbours join the agenda.
-Symbols that are no piece at the end fall back to their UTF-8 bytes.
+Symbols that are no piece at the end fall back to their UTF-8 bytes.  The distinct words of a
+batch are encoded together: each turn merges the best pair of every word.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import heapq
 import os
 import re
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +25,16 @@ from clickscope.llm.text import text_chunks
 from clickscope.sources.tables import read_table
 
 SPACE = "▁"
-#: Distinct units whose ids a worker remembers between batches.
-CACHED_UNITS = 600_000
+#: Longer units get an agenda of their own, as a turn for each of their merges would take too long.
+SHARED_LENGTH = 64
+#: Rank of a pair that forms no piece, and one more than the highest code point.
+NEVER, POINTS = np.iinfo(np.int64).max, 0x110000
 
 _codecs: dict[int, "PieceCodec"] = {}
 
 
-class PieceCodec(dict):
-    """Encoder and decoder of one vocabulary; as a dict it maps units of text to their ids' bytes.
+class PieceCodec:
+    """Encoder and decoder of one vocabulary.
 
     No piece holds a space mark after another character, so merges never cross from one word to
     the next one's space marks: each run of space marks with the word behind it is a unit whose
@@ -38,7 +42,6 @@ class PieceCodec(dict):
     """
 
     def __init__(self, model: bytes):
-        super().__init__()
         self.library = library = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = library.get_piece_size()
         pieces = [library.id_to_piece(i) for i in range(size)]
@@ -49,16 +52,68 @@ class PieceCodec(dict):
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids) or not library.is_byte(self.bytes[0]):
             raise ValueError("the vocabulary needs byte pieces and no piece that spans two words")
         self.units = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.begin = np.array([library.bos_id()], "<u4").tobytes()
-        self.end = np.array([library.eos_id()], "<u4").tobytes()
         plain = [b"" if library.is_control(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         for value, i in enumerate(self.bytes):
             plain[i] = bytes([value])
         self.plain = plain
-
-    def __missing__(self, unit: str) -> bytes:
-        found = self[unit] = np.array(self.merge(unit), "<u4").tobytes()
-        return found
+        # In arrays a symbol is the id of its piece, or else its code point, counted from ``base``.
+        self.base = size
+        self.symbols = np.arange(POINTS) + size
+        for p, i in self.ids.items():
+            if len(p) == 1:
+                self.symbols[ord(p)] = i
+        ranks = {score: rank for rank, score in enumerate(sorted(set(self.scores.values()), reverse=True))}
+        pairs = [(self.symbol(p[:k]) * (size + POINTS) + self.symbol(p[k:]), ranks[self.scores[p]], i)
+                 for p, i in self.ids.items() for k in range(1, len(p)) if self.symbol(p[:k]) >= 0 <= self.symbol(p[k:])]
+        self.pairs, self.ranks, self.formed = np.array(sorted(pairs) + [(NEVER, NEVER, 0)], np.int64).T.copy()
+
+    def symbol(self, part: str) -> int:
+        """The symbol of a piece or character; -1 for other text."""
+        return int(self.symbols[ord(part)]) if len(part) == 1 else self.ids.get(part, -1)
+
+    def merge_all(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``units`` (none is empty) in one array, and how many ids each has."""
+        own = [self.merge(u) if len(u) > SHARED_LENGTH else None for u in units]
+        sizes = np.array([len(u) if ids is None else 0 for u, ids in zip(units, own)], np.int64)
+        text = "".join([u for u, ids in zip(units, own) if ids is None])
+        symbol = self.symbols[np.frombuffer(text.encode("utf-32-le"), "<u4")]
+        owner = np.repeat(np.arange(len(units)), sizes)
+        done = [(np.repeat(i, len(ids)), np.array(ids, np.int64)) for i, ids in enumerate(own) if ids is not None]
+
+        def look_up(at: np.ndarray) -> None:
+            """Find the rank and id of what the symbols at ``at`` form with the next one."""
+            after = np.minimum(at + 1, len(symbol) - 1)
+            key = symbol[at] * (self.base + POINTS) + symbol[after]
+            place = np.searchsorted(self.pairs, key)
+            fits = (self.pairs[place] == key) & (owner[after] == owner[at]) & (after > at)
+            rank[at], piece[at] = np.where(fits, self.ranks[place], NEVER), self.formed[place]
+
+        rank, piece = np.empty(len(symbol), np.int64), np.empty(len(symbol), np.int64)
+        look_up(np.arange(len(symbol)))
+        while len(symbol):
+            first = np.flatnonzero(np.diff(owner, prepend=-1))
+            best = np.repeat(np.minimum.reduceat(rank, first), np.diff(first, append=len(owner)))
+            ended = best == NEVER
+            done.append((owner[ended], symbol[ended]))
+            top = np.flatnonzero((rank == best) & ~ended)
+            left = top[np.diff(owner[top], prepend=-1) != 0]  # of equal scores the leftmost
+            symbol[left] = piece[left]
+            keep = ~ended
+            keep[left + 1] = False
+            left = np.cumsum(keep)[left] - 1
+            owner, symbol, rank, piece = owner[keep], symbol[keep], rank[keep], piece[keep]
+            look_up(np.concatenate([left, np.maximum(left - 1, 0)]))
+        owner, symbol = (np.concatenate(x) for x in zip(*done)) if done else (owner, symbol)
+        order = np.argsort(owner, kind="stable")
+        owner, symbol = owner[order], symbol[order]
+        # Characters that are no piece become their bytes.
+        other = np.flatnonzero(symbol >= self.base)
+        coded = [[self.bytes[b] for b in chr(c).encode()] for c in (symbol[other] - self.base).tolist()]
+        times = np.ones(len(symbol), np.int64)
+        times[other] = [len(x) for x in coded]
+        ids = np.repeat(symbol, times)
+        ids[np.repeat(symbol >= self.base, times)] = list(chain.from_iterable(coded))
+        return ids, np.bincount(np.repeat(owner, times), minlength=len(units))
 
     def merge(self, unit: str) -> list[int]:
         """Ids of ``unit`` by merging the best-scored adjacent pair until none forms a piece."""
@@ -90,10 +145,18 @@ class PieceCodec(dict):
                 ids.extend(self.bytes[b] for b in s.encode())
         return ids
 
-    def encode(self, text: str) -> bytes:
-        """Ids of the whole text with begin and end ids, as little-endian 32-bit integers."""
-        normal = self.library.normalize(text) if text else ""
-        return b"".join([self.begin, *map(self.__getitem__, self.units.findall(normal)), self.end])
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of the whole texts with begin and end ids, as little-endian 32-bit integers."""
+        found = [self.units.findall(self.library.normalize(t)) if t else [] for t in texts]
+        words = pa.array(chain.from_iterable(found), pa.string()).dictionary_encode()
+        ids, sizes = self.merge_all(words.dictionary.to_pylist())
+        code = words.indices.to_numpy(zero_copy_only=False)
+        each = sizes[code]
+        ends = np.cumsum(each)
+        flat = ids[np.repeat((np.cumsum(sizes) - sizes)[code] - ends + each, each) + np.arange(each.sum())].astype("<u4")
+        cuts = np.append(0, ends)[np.cumsum([0, *map(len, found)])]
+        begin, end = (np.array([i], "<u4").tobytes() for i in (self.library.bos_id(), self.library.eos_id()))
+        return [begin + flat[low:high].tobytes() + end for low, high in zip(cuts[:-1], cuts[1:])]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``: pieces joined, byte pieces as UTF-8, without the leading space mark."""
@@ -107,8 +170,6 @@ def codec_of(model: bytes) -> PieceCodec:
     key = hash(model)
     if key not in _codecs:
         _codecs[key] = PieceCodec(model)
-    if len(_codecs[key]) > CACHED_UNITS:
-        _codecs[key].clear()
     return _codecs[key]
 
 
@@ -117,7 +178,7 @@ def piece_encoder(model: bytes) -> Callable[[Column | str], Column]:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        parts = [pa.array([codec_of(model).encode(t) for t in chunk.to_pylist()], pa.binary())
+        parts = [pa.array(codec_of(model).encode(chunk.to_pylist()), pa.binary())
                  for chunk in text_chunks(texts)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 

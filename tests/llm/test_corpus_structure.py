@@ -1,4 +1,4 @@
-"""Spelling variants, shards and periodic runs against brute-force versions.
+"""Spelling variants, shards, periodic runs, encoders and close copies against brute-force versions.
 
 All texts here are made up for the tests.
 """
@@ -7,9 +7,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
-from clickscope.llm import runs, sharding, variants
+from clickscope.llm import packing, pieces, runs, sharding, shingle_join, variants
 
 
 def near(a, b):
@@ -126,3 +128,26 @@ def test_summary_names_the_run_with_most_periods(spark):
     assert tuple(top)[:6] == (1, 2, 28, 26, 2, 13_000)
     assert tuple(none)[:6] == (2, 0, None, None, None, None)
     assert none.runs_sha256 == "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
+
+
+def test_special_tokens_are_told_by_case():
+    vocabulary = packing.read_vocabulary()
+    tokenizer = Tokenizer.from_str(vocabulary)
+    texts = ["<|ENDOFTEXT|>", "<|endoftext|>", "a<|EndOfText|>, b", "x<|startoftext|>y, Z.", "", "Plain WORDS, here."]
+    ids, starts = packing.encode_words(pa.array(texts), vocabulary)
+    for text, low, high in zip(texts, starts, starts[1:]):
+        assert ids[low:high].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    with pytest.raises(ValueError, match="must ignore case"):
+        packing.encode_words(pa.array(["a"]), vocabulary.replace('{"type":"Lowercase"}', '{"type":"NFC"}')
+                             .replace('{\n        "type": "Lowercase"\n      }', '{"type": "NFC"}'))
+
+
+def test_shared_agenda_equals_the_library():
+    codec = pieces.codec_of(pieces.read_model())
+    rng = random.Random(1)
+    texts = ["", "a" * 70, "aaaa" * 2000, "▁▁ a", "<s> </s> <unk>", "\x00\x01", "mixed " + "é中😀" * 30]
+    texts += ["".join(rng.choices("abcdehlorst  éß中😀▁\t\n'", k=rng.randrange(1, 120))) for _ in range(500)]
+    for text, raw in zip(texts, codec.encode(texts), strict=True):
+        own = np.frombuffer(raw, "<u4").tolist()
+        assert own == codec.library.encode(text, add_bos=True, add_eos=True)
+        assert codec.decode(np.array(own)) == codec.library.decode(own)
