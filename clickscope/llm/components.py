@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickscope.session import write_scratch
+from clickscope.session import remove_scratch, write_scratch
 
 
 def _least(links: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     links = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    before = None
+    before, stored = None, None
     while True:
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = (both.where("v > u").join(_least(both), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -31,7 +31,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = _least(low)
         small = (low.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .union(least.select("u", F.col("m").alias("v"))).where("u <> v").distinct())
-        links = spark.read.parquet(write_scratch(small, "links"))
+        path = write_scratch(small, "links")
+        if stored:
+            remove_scratch(spark, stored)
+        links, stored = spark.read.parquet(path), path
         state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
         if state == before:
             break

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.llm.components import connected_components
+from clickscope.llm.idfilter import maybe_among
 from clickscope.llm.text import mix, split_words, text_chunks, window_hashes
 from clickscope.session import write_scratch
 from clickscope.sources.tables import read_table
@@ -24,8 +25,8 @@ from clickscope.sources.tables import read_table
 SHINGLE = 5
 MIN_PERCENT = 75
 ROUTES = 14
-#: Larger groups are dealt into parts of about this size; see ``link_documents``.
-GROUP_SIZE = 2000
+#: Groups with more documents or shingles are dealt into parts of about this size; see ``link_documents``.
+GROUP_SIZE, GROUP_SHINGLES = 2000, 4_000_000
 LEAF, FANOUT = 8, 8
 
 
@@ -69,10 +70,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_chunks(batch.column(1)):
             keys = batch.column(0).slice(at, len(texts))
             at += len(texts)
-            sets = []
-            for s in shingle_sets(texts):
-                short = (s >> np.uint64(32)).astype(np.uint32)  # sorted, as s is
-                sets.append(short[np.append(True, short[1:] != short[:-1])].tobytes() if len(s) else None)
+            sets = [s.tobytes() if len(s) else None for s in shingle_sets(texts)]
             yield pa.RecordBatch.from_arrays([keys, pa.array(sets, pa.binary())], ["id", "shingles"])
 
 
@@ -84,7 +82,7 @@ class SignatureTree:
         bits = 1 << min(16, max(8, int(4 * sizes[-1]).bit_length()))
         maps = np.zeros((len(sets), bits), bool)
         for i, s in enumerate(sets):
-            maps[i, s & np.uint32(bits - 1)] = True
+            maps[i, s & np.uint64(bits - 1)] = True
         # A shared bit stands for one shared shingle, plus at most those that collide within a set.
         extra = sizes - maps.sum(axis=1)
         packed = np.packbits(maps, axis=1).view(np.uint64)
@@ -142,7 +140,7 @@ def _group_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(rows) < 2:
             return []
         ids = [r[2] for r in rows]
-        tree = SignatureTree([np.frombuffer(r[5], np.uint32) for r in rows], np.array([r[3] for r in rows]))
+        tree = SignatureTree([np.frombuffer(r[5], np.uint64) for r in rows], np.array([r[3] for r in rows]))
         return [(ids[a], ids[b]) for a, b in tree.links(np.array([r[4] for r in rows]))]
 
     group, found = [], []
@@ -158,8 +156,13 @@ def _group_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
-def _joined(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links found in the groups ``key, part`` of ``members``, stored."""
+def _joined(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links found in the groups ``key, part`` of ``members``, stored.
+
+    Sets take as much room as texts, so they are made when a join needs them, and only for documents in a group.
+    """
+    sets = (texts.where(maybe_among(members.select("id"))("doc_id")).mapInArrow(_sets, "id long, shingles binary")
+            .where("shingles is not null"))
     links = (members.join(sets, "id").select("key", "part", "id", "n", "label", "shingles")
              .repartition("key", "part").sortWithinPartitions("key", "part")
              .mapInArrow(_group_links, "a long, b long"))
@@ -185,17 +188,16 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
     routed = distinct.select("id", F.col("n_shingles").alias("n"), F.posexplode("routes").alias("route", "least"))
     routed = routed.select("id", "n", F.xxhash64("route", "least").alias("key"))
-    # Groups with the same members are joined once.
-    groups = (routed.groupBy("key").agg(F.count("*").alias("size"), F.sum(F.xxhash64("id") % (1 << 40)).alias("who"))
-              .where("size > 1").groupBy("size", "who").agg(F.min("key").alias("key")))
-    parts = F.ceil(F.col("size") / GROUP_SIZE).cast("int")
+    # Groups with the same members are joined once: equal in size, ends and two independent hashes of all ids.
+    who = [F.count("*").alias("size"), F.min("id").alias("least_id"), F.max("id").alias("most_id"),
+           F.sum(F.xxhash64("id") % (1 << 40)).alias("who"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("also")]
+    groups = (routed.groupBy("key").agg(*who, F.sum("n").alias("shingles")).where("size > 1")
+              .groupBy("size", "least_id", "most_id", "who", "also", "shingles").agg(F.min("key").alias("key")))
+    parts = F.ceil(F.greatest(F.col("size") / GROUP_SIZE, F.col("shingles") / GROUP_SHINGLES)).cast("int")
     members = spark.read.parquet(write_scratch(
         routed.join(groups.select("key", parts.alias("parts")), "key")
         .withColumn("part", F.pmod(F.xxhash64("id", "key"), F.col("parts")).cast("int")), "groups"))
-    # Sets take as much room as texts, so they are made when a join needs them and never stored.
-    sets = (texts.where("doc_id is not null").mapInArrow(_sets, "id long, shingles binary")
-            .where("shingles is not null").join(members.select("id").distinct(), "id", "left_semi"))
-    links = _joined(members.withColumn("label", F.col("id")), sets)
+    links = _joined(members.withColumn("label", F.col("id")), texts)
     component = connected_components(links)
 
     large = members.where("parts > 1")
@@ -206,7 +208,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
         paired = (labelled.join(open_keys.select("key"), "key", "left_semi")
                   .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
                   .withColumn("part", F.least("part", "other") * F.col("parts") + F.greatest("part", "other")))
-        component = connected_components(links.union(_joined(paired.drop("other"), sets)))
+        component = connected_components(links.union(_joined(paired.drop("other"), texts)))
 
     named = (distinct.join(component, "id", "left")
              .select(*same, F.coalesce("component", "id").alias("component_id")))

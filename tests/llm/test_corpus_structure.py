@@ -151,3 +151,23 @@ def test_shared_agenda_equals_the_library():
         own = np.frombuffer(raw, "<u4").tolist()
         assert own == codec.library.encode(text, add_bos=True, add_eos=True)
         assert codec.decode(np.array(own)) == codec.library.decode(own)
+
+
+def test_close_copies_are_linked_whatever_their_ids(spark):
+    # Two pairs of near copies whose ids have equal 40-bit hash sums, and the same texts under other ids.
+    rng = np.random.default_rng(3)
+    texts = [" ".join(rng.choice(list("abcdefghijklmnop"), 60)) for _ in range(2)]
+    texts = [t + end for t in texts for end in ("", " more")]
+    for ids in ((6402736, 6402737, 22378362, 22378363), (1, 2, 3, 4)):
+        docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+        found = {r.doc_id: r.component_id for r in shingle_join.link_documents(docs).collect()}
+        assert found == {ids[0]: ids[0], ids[1]: ids[0], ids[2]: ids[2], ids[3]: ids[2]}
+
+
+@pytest.mark.parametrize("extra, linked", [(0, True), (1, False)])
+def test_long_texts_at_the_very_limit(spark, extra, linked):
+    # 300,000 shared shingles; with 100,000 others the similarity is exactly 0.75.
+    shared, own = [f"w{i}" for i in range(300_004)], [f"x{i}" for i in range(100_000 + extra)]
+    docs = spark.createDataFrame([(1, " ".join(shared)), (2, " ".join(shared + own))], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in shingle_join.link_documents(docs).collect()}
+    assert found == {1: 1, 2: 1 if linked else 2}
