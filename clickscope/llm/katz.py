@@ -36,6 +36,8 @@ END = np.uint64(0x5D)
 #: Training tokens for each part that pairs are dealt to, and in how many turns texts are scored and, in each,
 #: pairs looked up (less disk at once).
 PART_TOKENS, TURNS = 1_000_000, 2
+#: A block, which asks for its pairs together, has up to two to the power of this many texts.
+BLOCK_BITS = 8
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +144,7 @@ def _firsts(*columns: np.ndarray) -> np.ndarray:
 def _flat(table: pa.Table, *names: str) -> list[np.ndarray]:
     """All values of list columns; words and pairs as the hashes that they are."""
     values = {c: pc.list_flatten(table.column(c)).to_numpy() for c in names}
-    return [v.view(np.uint64) if c in ("before", "after", "pair") else v for c, v in values.items()]
+    return [v.view(np.uint64) if c in ("before", "after", "pair", "asked") else v for c, v in values.items()]
 
 
 def _rows(df: DataFrame, *columns: str) -> list[np.ndarray]:
@@ -250,35 +252,56 @@ def fit_katz(training: DataFrame) -> tuple[KatzModel, KatzTables]:
 
 
 def _pair_gains(stored: DataFrame, model: KatzModel, pairs: DataFrame) -> DataFrame:
-    """``row, gain``: what the seen ones of the pairs in ``asked`` add to the score of a row."""
+    """``row, gain``: what the seen ones of the pairs in ``asked`` add to the score of a row.
+
+    Texts ask in blocks, once for each distinct pair of a block.  The answers go back to the block, where every
+    text adds up its own, so what is sent grows with the text alone and not with the number of parts.
+    """
     parts = np.uint64(model.parts)
 
     def ask(turn: int) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 pair = pc.list_flatten(batch.column(1)).to_numpy().view(np.uint64)
-                row = np.repeat(batch.column(0).to_numpy(), pc.list_value_length(batch.column(1)).to_numpy())
+                block = np.repeat(batch.column(0).to_numpy(), pc.list_value_length(batch.column(1)).to_numpy())
                 now = pair % parts % np.uint64(TURNS) == turn
-                yield _deal(pair[now] % parts, pair=pair[now], row=row[now])
+                pair, block = pair[now], block[now]
+                order = np.lexsort((pair, block))
+                first = order[_firsts(pair[order], block[order])] if len(order) else order
+                yield _deal(pair[first] % parts, pair=pair[first], block=block[first])
 
         return run
 
     def look_up(asked: pa.Table, held: pa.Table) -> pa.Table:
-        (pair, row), (known, gain, place) = _flat(asked, "pair", "row"), _flat(held, "pair", "gain", "place")
+        (pair, block), (known, gain, place) = _flat(asked, "pair", "block"), _flat(held, "pair", "gain", "place")
         order = np.argsort(known)
         known, gain = known[order], (gain - model.backoff_logs[place])[order]
         at = np.minimum(np.searchsorted(known, pair), max(0, len(known) - 1))
         seen = known[at] == pair if len(known) else np.zeros(len(pair), bool)
-        rows, of = np.unique(row[seen], return_inverse=True)
-        return pa.table({"row": rows.astype(np.int64), "gain": np.bincount(of, gain[at[seen]], len(rows)).astype(float)})
+        answers = _deal(block[seen], pair=pair[seen], gain=gain[at[seen]].astype(float))
+        return pa.Table.from_batches([answers]).rename_columns(["block", "pair", "gain"])
+
+    def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        (pair,), (known, gain) = _flat(texts, "asked"), _flat(answers, "pair", "gain")
+        order = np.argsort(known)
+        at = np.minimum(np.searchsorted(known[order], pair), max(0, len(known) - 1))
+        gains = np.where(known[order][at] == pair, gain[order][at], 0.0) if len(known) else np.zeros(len(pair))
+        of = np.repeat(np.arange(len(texts)), pc.list_value_length(texts.column("asked")).to_numpy())
+        return pa.table({"row": texts.column("row"), "gain": np.bincount(of, gains, len(texts)).astype(float)})
 
+    spark, blocks = stored.sparkSession, stored.select(F.shiftright("row", BLOCK_BITS).alias("block"), "row", "asked")
     paths = []
     for turn in range(TURNS):
-        asked = stored.select("row", "asked").mapInArrow(ask(turn), "part long, pair array<long>, row array<long>")
+        asked = blocks.select("block", "asked").mapInArrow(ask(turn), "part long, pair array<long>, block array<long>")
         paths.append(write_scratch(
             asked.groupBy("part").cogroup(pairs.where(F.col("part") % TURNS == turn).groupBy("part"))
-            .applyInArrow(look_up, "row long, gain double").groupBy("row").agg(F.sum("gain").alias("gain")), "gains"))
-    return stored.sparkSession.read.parquet(*paths).groupBy("row").agg(F.sum("gain").alias("gain"))
+            .applyInArrow(look_up, "block long, pair array<long>, gain array<double>"), "answers"))
+    gains = spark.read.parquet(write_scratch(
+        blocks.groupBy("block").cogroup(spark.read.parquet(*paths).groupBy("block"))
+        .applyInArrow(add_up, "row long, gain double"), "gains"))
+    for path in paths:
+        remove_scratch(spark, path)
+    return gains
 
 
 def _score_turn(docs: DataFrame, model: KatzModel, tables: KatzTables, *keep: str) -> str:
