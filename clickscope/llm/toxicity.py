@@ -27,6 +27,8 @@ BEGINNINGS = (4, 6)
 FIT_TOXIC, FIT_CLEAN = 3_000, 6_000
 #: Terms enter the model when their toxic share is so many standard errors off that of all documents.
 MIN_SURPRISE, MAX_TERMS, MIN_DOCUMENTS = 6.0, 512, 5
+#: Of so many most frequent terms, those also enter that say nothing alone but do beside another one.
+PAIR_TERMS = 1024
 FACTORS, STEPS, BATCH, RATE, PENALTY = 8, 600, 2048, 0.05, 1e-4
 THRESHOLD = 0.7
 #: Text bytes whose terms a task holds at once.
@@ -79,6 +81,23 @@ def _sampled_terms(docs: DataFrame, ids: DataFrame) -> tuple[np.ndarray, np.ndar
     return labels, owner, np.concatenate([np.zeros(0, np.int32), *(t.view(np.int32) for t in terms)])
 
 
+def _telling_together(term: np.ndarray, owner: np.ndarray, y: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """Frequent terms that with some other one are toxic far more or less often than either of the two is."""
+    frequent = np.argsort(-held, kind="stable")[:PAIR_TERMS]
+    frequent = frequent[held[frequent] >= MIN_DOCUMENTS]
+    column = np.full(len(held), -1, np.int32)
+    column[frequent] = np.arange(len(frequent))
+    x = np.zeros((len(y), len(frequent)), np.float32)
+    known = column[term] >= 0
+    x[owner[known], column[term[known]]] = 1
+    both, hits = x.T @ x, x.T @ (x * y[:, None])
+    share = np.diag(hits) / np.diag(both)
+    # The spread of a share of nearly 0 or 1 is that of one document more on the other side.
+    odd = np.abs(hits - both * share) / np.sqrt(both * share * (1 - share) + 1)
+    odd = np.where(both >= MIN_DOCUMENTS, np.minimum(odd, odd.T), 0)
+    return frequent[odd.max(axis=1, initial=0) >= MIN_SURPRISE]
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column | bool = True) -> ToxicityModel:
     """Fit on a bounded sample of the labelled documents for which ``learnable`` holds.
 
@@ -102,6 +121,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column | bool =
     surprise[held < MIN_DOCUMENTS] = 0
     chosen = np.argsort(-surprise, kind="stable")[:MAX_TERMS]
     chosen = chosen[surprise[chosen] >= MIN_SURPRISE]
+    together = _telling_together(term, owner, y, held)
+    chosen = np.concatenate([chosen, together[~np.isin(together, chosen)]])
     model.terms[chosen] = np.arange(len(chosen))
     x = np.zeros((len(y), len(chosen)), np.float32)
     known = model.terms[term] >= 0

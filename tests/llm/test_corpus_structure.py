@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from clickscope.llm import packing, pieces, runs, sharding, shingle_join, variants
+from clickscope.llm import packing, pieces, runs, sharding, shingle_join, toxicity, variants
 
 
 def near(a, b):
@@ -171,3 +171,17 @@ def test_long_texts_at_the_very_limit(spark, extra, linked):
     docs = spark.createDataFrame([(1, " ".join(shared)), (2, " ".join(shared + own))], "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in shingle_join.link_documents(docs).collect()}
     assert found == {1: 1, 2: 1 if linked else 2}
+
+
+def test_pairs_of_neutral_terms_are_learned(spark):
+    # Of two made-up words, both or neither make a text toxic; each word alone says nothing.
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(1600):
+        one, other = i % 2, i // 2 % 2
+        text = " ".join([*rng.choice(list("abcdefghijkl"), 12), *["zorp"] * one, *["quib"] * other])
+        rows.append((i, text, int(one == other), 0))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, quality int")
+    score = toxicity.toxicity_scorer(toxicity.fit_toxicity(table, table.where("doc_id < 1200")))
+    held = table.where("doc_id >= 1200").select("toxic", score("text").alias("s")).collect()
+    assert sum((r.s >= 0.5) == r.toxic for r in held) >= 0.97 * len(held)
