@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm.text import in_fold, split_words, text_chunks
+from clickscope.llm.text import in_fold, release_memory, split_words, text_chunks
 from clickscope.session import remove_scratch, write_scratch
 from clickscope.sources.tables import read_table
 
@@ -112,7 +112,7 @@ def _count_rows(count: Callable[[pa.Array], np.ndarray]) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_chunks(batch.column(0), 32 << 20):
+            for texts in text_chunks(batch.column(0), 16 << 20):
                 values, n = np.unique(count(texts), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["gram", "n"])
 
@@ -186,7 +186,7 @@ def fit_katz(training: DataFrame) -> tuple[KatzModel, KatzTables]:
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_chunks(batch.column(0), 16 << 20):
+            for texts in text_chunks(batch.column(0), 8 << 20):
                 after = tokens(texts)[0]
                 before = np.concatenate([[END], after[:-1]])
                 pair, at, n = np.unique(pair_keys(before, after), return_index=True, return_counts=True)
@@ -266,9 +266,11 @@ def _pair_gains(stored: DataFrame, model: KatzModel, pairs: DataFrame) -> DataFr
                 block = np.repeat(batch.column(0).to_numpy(), pc.list_value_length(batch.column(1)).to_numpy())
                 now = pair % parts % np.uint64(TURNS) == turn
                 pair, block = pair[now], block[now]
-                order = np.lexsort((pair, block))
-                first = order[_firsts(pair[order], block[order])] if len(order) else order
-                yield _deal(pair[first] % parts, pair=pair[first], block=block[first])
+                if len(pair):
+                    first = _firsts(block)  # texts come in the order of their blocks
+                    found = [np.unique(p) for p in np.split(pair, first[1:])]
+                    pair, block = np.concatenate(found), np.repeat(block[first], [len(p) for p in found])
+                    yield _deal(pair % parts, pair=pair, block=block)
 
         return run
 
@@ -283,6 +285,7 @@ def _pair_gains(stored: DataFrame, model: KatzModel, pairs: DataFrame) -> DataFr
 
     def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
         (pair,), (known, gain) = _flat(texts, "asked"), _flat(answers, "pair", "gain")
+        release_memory()
         order = np.argsort(known)
         at = np.minimum(np.searchsorted(known[order], pair), max(0, len(known) - 1))
         gains = np.where(known[order][at] == pair, gain[order][at], 0.0) if len(known) else np.zeros(len(pair))

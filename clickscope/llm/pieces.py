@@ -27,6 +27,7 @@ from clickscope.sources.tables import read_table
 SPACE = "▁"
 #: Longer units get an agenda of their own, as a turn for each of their merges would take too long.
 SHARED_LENGTH = 64
+SLOT_BITS = 21
 #: Rank of a pair that forms no piece, and one more than the highest code point.
 NEVER, POINTS = np.iinfo(np.int64).max, 0x110000
 
@@ -66,6 +67,15 @@ class PieceCodec:
         pairs = [(self.symbol(p[:k]) * (size + POINTS) + self.symbol(p[k:]), ranks[self.scores[p]], i)
                  for p, i in self.ids.items() for k in range(1, len(p)) if self.symbol(p[:k]) >= 0 <= self.symbol(p[k:])]
         self.pairs, self.ranks, self.formed = np.array(sorted(pairs) + [(NEVER, NEVER, 0)], np.int64).T.copy()
+        # A hash table of the pairs: the place of the only pair in a slot, that of NEVER if none, -1 if several.
+        slots = self.slot(self.pairs[:-1])
+        self.places = np.full(1 << SLOT_BITS, len(pairs), np.int64)
+        self.places[slots] = np.arange(len(pairs))
+        self.places[np.bincount(slots, minlength=1 << SLOT_BITS) > 1] = -1
+
+    @staticmethod
+    def slot(keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
     def symbol(self, part: str) -> int:
         """The symbol of a piece or character; -1 for other text."""
@@ -84,7 +94,9 @@ class PieceCodec:
             """Find the rank and id of what the symbols at ``at`` form with the next one."""
             after = np.minimum(at + 1, len(symbol) - 1)
             key = symbol[at] * (self.base + POINTS) + symbol[after]
-            place = np.searchsorted(self.pairs, key)
+            place = self.places[self.slot(key)]
+            several = np.flatnonzero(place < 0)
+            place[several] = np.searchsorted(self.pairs, key[several])
             fits = (self.pairs[place] == key) & (owner[after] == owner[at]) & (after > at)
             rank[at], piece[at] = np.where(fits, self.ranks[place], NEVER), self.formed[place]
 

@@ -24,7 +24,8 @@ from clickscope.sources.tables import read_table
 
 SHINGLE = 5
 MIN_PERCENT = 75
-ROUTES = 14
+#: Minimum hashes of a document, and how many of them the first pass uses; it links most copies at little cost.
+ROUTES, FIRST_ROUTES = 14, 2
 #: Groups with more documents or shingles are dealt into parts of about this size; see ``link_documents``.
 GROUP_SIZE, GROUP_SHINGLES = 2000, 4_000_000
 LEAF, FANOUT = 8, 8
@@ -70,10 +71,18 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_chunks(batch.column(1)):
             keys = batch.column(0).slice(at, len(texts))
             at += len(texts)
-            sets = [s.tobytes() if len(s) else None for s in shingle_sets(texts)]
+            # Of each hash the 48 leading bits are sent; the smallest differences between long texts still show.
+            sets = [(s >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes() if len(s) else None
+                    for s in shingle_sets(texts)]
             yield pa.RecordBatch.from_arrays([keys, pa.array(sets, pa.binary())], ["id", "shingles"])
 
 
+def _unpacked(sent: bytes) -> np.ndarray:
+    wide = np.zeros((len(sent) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(sent, np.uint8).reshape(-1, 6)
+    return wide.view(np.uint64).reshape(-1)
+
+
 class SignatureTree:
     """A tree over sets sorted by size; each node ORs the bitmaps of its sets and keeps their size range."""
 
@@ -140,7 +149,7 @@ def _group_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(rows) < 2:
             return []
         ids = [r[2] for r in rows]
-        tree = SignatureTree([np.frombuffer(r[5], np.uint64) for r in rows], np.array([r[3] for r in rows]))
+        tree = SignatureTree([_unpacked(r[5]) for r in rows], np.array([r[3] for r in rows]))
         return [(ids[a], ids[b]) for a, b in tree.links(np.array([r[4] for r in rows]))]
 
     group, found = [], []
@@ -173,9 +182,10 @@ def link_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id`` a whole number, ``text``).
 
     Null and empty texts have no shingles and are linked with nothing; a null ``doc_id`` has a null
-    component.  Groups above ``GROUP_SIZE`` are dealt into parts by hash, differently for each route, and
-    joined part by part; those that still hold several components are then joined part against part, so
-    no link is lost and no task holds a whole group.  ``docs`` is read up to three times: pass a stored table.
+    component.  Groups above ``GROUP_SIZE`` are dealt into parts by hash, differently for each route.  A first pass
+    joins the groups of a few routes part by part; every group that still holds several components is then joined
+    part against part, so no link is lost and no task holds a whole group.  ``docs`` is read up to three times:
+    pass a stored table.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -187,28 +197,31 @@ def link_documents(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("id"), F.first("routes").alias("routes")), "distinct-sets"))
 
     routed = distinct.select("id", F.col("n_shingles").alias("n"), F.posexplode("routes").alias("route", "least"))
-    routed = routed.select("id", "n", F.xxhash64("route", "least").alias("key"))
+    routed = routed.select("id", "n", "route", F.xxhash64("route", "least").alias("key"))
     # Groups with the same members are joined once: equal in size, ends and two independent hashes of all ids.
     who = [F.count("*").alias("size"), F.min("id").alias("least_id"), F.max("id").alias("most_id"),
            F.sum(F.xxhash64("id") % (1 << 40)).alias("who"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("also")]
-    groups = (routed.groupBy("key").agg(*who, F.sum("n").alias("shingles")).where("size > 1")
-              .groupBy("size", "least_id", "most_id", "who", "also", "shingles").agg(F.min("key").alias("key")))
+    groups = (routed.groupBy("route", "key").agg(*who, F.sum("n").alias("shingles")).where("size > 1")
+              .groupBy("size", "least_id", "most_id", "who", "also", "shingles")
+              .agg(F.min(F.struct("route", "key")).alias("g")).select("size", "shingles", "g.*"))
     parts = F.ceil(F.greatest(F.col("size") / GROUP_SIZE, F.col("shingles") / GROUP_SHINGLES)).cast("int")
     members = spark.read.parquet(write_scratch(
-        routed.join(groups.select("key", parts.alias("parts")), "key")
+        routed.join(groups.select("route", "key", parts.alias("parts")), ["route", "key"])
         .withColumn("part", F.pmod(F.xxhash64("id", "key"), F.col("parts")).cast("int")), "groups"))
-    links = _joined(members.withColumn("label", F.col("id")), texts)
+    first = members.where(F.col("route") < FIRST_ROUTES)
+    links = _joined(first.withColumn("label", F.col("id")), texts)
     component = connected_components(links)
 
-    large = members.where("parts > 1")
-    if not large.isEmpty():
-        labelled = (large.join(component, "id", "left")
-                    .withColumn("label", F.coalesce("component", "id")).drop("component"))
-        open_keys = labelled.groupBy("key").agg(F.min("label").alias("l"), F.max("label").alias("m")).where("l <> m")
-        paired = (labelled.join(open_keys.select("key"), "key", "left_semi")
-                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-                  .withColumn("part", F.least("part", "other") * F.col("parts") + F.greatest("part", "other")))
-        component = connected_components(links.union(_joined(paired.drop("other"), texts)))
+    rest = members.where((F.col("route") >= FIRST_ROUTES) | (F.col("parts") > 1))
+    labelled = (rest.join(component, "id", "left")
+                .withColumn("label", F.coalesce("component", "id")).drop("component"))
+    open_keys = labelled.groupBy("key").agg(F.min("label").alias("l"), F.max("label").alias("m")).where("l <> m")
+    paired = (labelled.join(open_keys.select("key"), "key", "left_semi")
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .withColumn("part", F.least("part", "other") * F.col("parts") + F.greatest("part", "other")))
+    paired = spark.read.parquet(write_scratch(paired.drop("other"), "open-groups"))
+    if not paired.isEmpty():
+        component = connected_components(links.union(_joined(paired, texts)))
 
     named = (distinct.join(component, "id", "left")
              .select(*same, F.coalesce("component", "id").alias("component_id")))
