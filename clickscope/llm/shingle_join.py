@@ -9,6 +9,7 @@ documents are connected already, are left out, and what remains is compared exac
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -178,6 +179,19 @@ def _joined(members: DataFrame, texts: DataFrame) -> DataFrame:
     return members.sparkSession.read.parquet(write_scratch(links, "tree-links"))
 
 
+def _worth_comparing(members: DataFrame) -> DataFrame:
+    """Members whose group has a document of another ``label`` and of similar enough size.
+
+    Sizes of similar documents differ by a third at most, so they lie in the same size class or in neighbouring ones.
+    """
+    members = members.withColumn("size_class", F.floor(F.log("n") / math.log(1.34)))
+    beside = F.explode(F.array(*(F.col("size_class") + i for i in (-1, 0, 1))))
+    others = (members.groupBy("key", "size_class").agg(F.min("label").alias("l"), F.max("label").alias("m"))
+              .select("key", "l", "m", beside.alias("size_class"))
+              .groupBy("key", "size_class").agg(F.min("l").alias("l"), F.max("m").alias("m")).where("l <> m"))
+    return members.join(others.select("key", "size_class"), ["key", "size_class"], "left_semi").drop("size_class")
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id`` a whole number, ``text``).
 
@@ -209,14 +223,14 @@ def link_documents(docs: DataFrame) -> DataFrame:
         routed.join(groups.select("route", "key", parts.alias("parts")), ["route", "key"])
         .withColumn("part", F.pmod(F.xxhash64("id", "key"), F.col("parts")).cast("int")), "groups"))
     first = members.where(F.col("route") < FIRST_ROUTES)
-    links = _joined(first.withColumn("label", F.col("id")), texts)
+    first = spark.read.parquet(write_scratch(_worth_comparing(first.withColumn("label", F.col("id"))), "first-groups"))
+    links = _joined(first, texts)
     component = connected_components(links)
 
     rest = members.where((F.col("route") >= FIRST_ROUTES) | (F.col("parts") > 1))
     labelled = (rest.join(component, "id", "left")
                 .withColumn("label", F.coalesce("component", "id")).drop("component"))
-    open_keys = labelled.groupBy("key").agg(F.min("label").alias("l"), F.max("label").alias("m")).where("l <> m")
-    paired = (labelled.join(open_keys.select("key"), "key", "left_semi")
+    paired = (_worth_comparing(labelled)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .withColumn("part", F.least("part", "other") * F.col("parts") + F.greatest("part", "other")))
     paired = spark.read.parquet(write_scratch(paired.drop("other"), "open-groups"))
