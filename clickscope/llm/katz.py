@@ -89,7 +89,7 @@ class KatzModel:
         """Positions of the hashed words in the core, -1 for others."""
         if not len(self.words):
             return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        at = nearest(self.words, hashes)
         return np.where(self.words[at] == hashes, at, -1)
 
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
@@ -147,6 +147,16 @@ def _flat(table: pa.Table, *names: str) -> list[np.ndarray]:
     return [v.view(np.uint64) if c in ("before", "after", "pair", "asked") else v for c, v in values.items()]
 
 
+def nearest(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value is in the sorted ``known``, if it is there (0 if ``known`` is empty).
+
+    Sorting the values first is several times faster than looking them up in any order.
+    """
+    order, at = np.argsort(values), np.empty(len(values), np.int64)
+    at[order] = np.searchsorted(known, values[order])
+    return np.minimum(at, max(0, len(known) - 1))
+
+
 def _rows(df: DataFrame, *columns: str) -> list[np.ndarray]:
     table = df.select(*columns).toArrow()
     return [table.column(c).to_numpy() for c in columns]
@@ -189,15 +199,20 @@ def fit_katz(training: DataFrame) -> tuple[KatzModel, KatzTables]:
             for texts in text_chunks(batch.column(0), 8 << 20):
                 after = tokens(texts)[0]
                 before = np.concatenate([[END], after[:-1]])
-                pair, at, n = np.unique(pair_keys(before, after), return_index=True, return_counts=True)
-                yield _deal(part(after[at], pair), before=before[at], after=after[at], n=n)
+                pair = pair_keys(before, after)
+                order = np.argsort(pair)
+                first = _firsts(pair[order])
+                at, n = order[first], np.diff(np.append(first, len(pair)))
+                yield _deal(part(after[at], pair[at]), before=before[at], after=after[at], n=n)
 
     def add_word_counts(table: pa.Table) -> pa.Table:
         before, after, n = _flat(table, "before", "after", "n")
-        order = np.lexsort((before, after))
+        pair = pair_keys(before, after)
+        order = np.argsort(pair)
+        first = _firsts(pair[order])
+        before, after, n = before[order[first]], after[order[first]], np.add.reduceat(n[order], first)
+        order = np.argsort(after)
         before, after, n = before[order], after[order], n[order]
-        first = _firsts(before, after)
-        before, after, n = before[first], after[first], np.add.reduceat(n, first)
         # Each token ends one pair, so the pairs of a word add up to its count.
         first, at = _firsts(after), model.places(after)
         alone = np.repeat(np.add.reduceat(n, first), np.diff(np.append(first, len(n))))
@@ -268,7 +283,8 @@ def _pair_gains(stored: DataFrame, model: KatzModel, pairs: DataFrame) -> DataFr
                 pair, block = pair[now], block[now]
                 if len(pair):
                     first = _firsts(block)  # texts come in the order of their blocks
-                    found = [np.unique(p) for p in np.split(pair, first[1:])]
+                    found = [np.sort(p) for p in np.split(pair, first[1:])]
+                    found = [p[_firsts(p)] for p in found]
                     pair, block = np.concatenate(found), np.repeat(block[first], [len(p) for p in found])
                     yield _deal(pair % parts, pair=pair, block=block)
 
@@ -278,7 +294,7 @@ def _pair_gains(stored: DataFrame, model: KatzModel, pairs: DataFrame) -> DataFr
         (pair, block), (known, gain, place) = _flat(asked, "pair", "block"), _flat(held, "pair", "gain", "place")
         order = np.argsort(known)
         known, gain = known[order], (gain - model.backoff_logs[place])[order]
-        at = np.minimum(np.searchsorted(known, pair), max(0, len(known) - 1))
+        at = nearest(known, pair)
         seen = known[at] == pair if len(known) else np.zeros(len(pair), bool)
         answers = _deal(block[seen], pair=pair[seen], gain=gain[at[seen]].astype(float))
         return pa.Table.from_batches([answers]).rename_columns(["block", "pair", "gain"])
@@ -287,8 +303,9 @@ def _pair_gains(stored: DataFrame, model: KatzModel, pairs: DataFrame) -> DataFr
         (pair,), (known, gain) = _flat(texts, "asked"), _flat(answers, "pair", "gain")
         release_memory()
         order = np.argsort(known)
-        at = np.minimum(np.searchsorted(known[order], pair), max(0, len(known) - 1))
-        gains = np.where(known[order][at] == pair, gain[order][at], 0.0) if len(known) else np.zeros(len(pair))
+        known, gain = known[order], gain[order]
+        at = nearest(known, pair)
+        gains = np.where(known[at] == pair, gain[at], 0.0) if len(known) else np.zeros(len(pair))
         of = np.repeat(np.arange(len(texts)), pc.list_value_length(texts.column("asked")).to_numpy())
         return pa.table({"row": texts.column("row"), "gain": np.bincount(of, gains, len(texts)).astype(float)})
 
@@ -322,7 +339,7 @@ def _score_turn(docs: DataFrame, model: KatzModel, tables: KatzTables, *keep: st
             core = at >= 0
             counts = np.where(core, model.counts[at], 0) if len(model.counts) else np.zeros(len(at), np.int64)
             pair = np.where(core & (before >= 0), before * len(model.words) + at, -1)
-            place = np.minimum(np.searchsorted(model.pairs, pair), max(0, len(model.pairs) - 1))
+            place = nearest(model.pairs, pair)
             held = model.pairs[place] == pair if len(model.pairs) else np.zeros(len(at), bool)
             log = model.backoff_logs[before] + np.where(core, np.log10(model.word_probability(counts)), 0)
             if held.any():

@@ -3,7 +3,8 @@
 The encoder keeps an agenda of adjacent symbol pairs ordered by the score of the piece
 they would form; the best pair merges first and its new neighbours join the agenda.
 Symbols that are no piece at the end fall back to their UTF-8 bytes.  The distinct words of a
-batch are encoded together: each turn merges the best pair of every word.
+batch that are not known from earlier ones are encoded together: each turn merges the best pair
+of every word.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ SPACE = "▁"
 #: Longer units get an agenda of their own, as a turn for each of their merges would take too long.
 SHARED_LENGTH = 64
 SLOT_BITS = 21
+#: Bytes of words whose ids a process remembers before it starts over.
+KNOWN_BYTES = 8 << 20
 #: Rank of a pair that forms no piece, and one more than the highest code point.
 NEVER, POINTS = np.iinfo(np.int64).max, 0x110000
 
@@ -52,11 +55,11 @@ class PieceCodec:
         self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids) or not library.is_byte(self.bytes[0]):
             raise ValueError("the vocabulary needs byte pieces and no piece that spans two words")
-        self.units = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         plain = [b"" if library.is_control(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         for value, i in enumerate(self.bytes):
             plain[i] = bytes([value])
-        self.plain = plain
+        self.plain = pa.array(plain, pa.binary())
+        self.forget()
         # In arrays a symbol is the id of its piece, or else its code point, counted from ``base``.
         self.base = size
         self.symbols = np.arange(POINTS) + size
@@ -157,24 +160,58 @@ class PieceCodec:
                 ids.extend(self.bytes[b] for b in s.encode())
         return ids
 
+    def forget(self) -> None:
+        """Start over with remembering words and their ids."""
+        self.known, self.known_ids, self.known_ends = pa.array([], pa.string()), np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def look_up_units(self, units: pa.StringArray) -> np.ndarray:
+        """Places of distinct ``units`` among the known ones, which they join if they are new."""
+        if self.known.nbytes > KNOWN_BYTES:
+            self.forget()
+        at = pc.index_in(units, value_set=self.known)
+        new, place = units.filter(at.is_null()), at.fill_null(-1).to_numpy().copy()
+        place[place < 0] = len(self.known) + np.arange(len(new))
+        ids, sizes = self.merge_all(new.to_pylist())
+        self.known = pa.concat_arrays([self.known, new])
+        self.known_ids = np.concatenate([self.known_ids, ids.astype("<u4")])
+        self.known_ends = np.concatenate([self.known_ends, self.known_ends[-1] + np.cumsum(sizes)])
+        return place
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of the whole texts with begin and end ids, as little-endian 32-bit integers."""
-        found = [self.units.findall(self.library.normalize(t)) if t else [] for t in texts]
-        words = pa.array(chain.from_iterable(found), pa.string()).dictionary_encode()
-        ids, sizes = self.merge_all(words.dictionary.to_pylist())
-        code = words.indices.to_numpy(zero_copy_only=False)
-        each = sizes[code]
+        plain = pa.array([self.library.normalize(t) if t else "" for t in texts], pa.string())
+        units, cuts = split_units(plain)
+        words = units.dictionary_encode()
+        code = self.look_up_units(words.dictionary)[words.indices.to_numpy()]
+        each = np.diff(self.known_ends)[code]
         ends = np.cumsum(each)
-        flat = ids[np.repeat((np.cumsum(sizes) - sizes)[code] - ends + each, each) + np.arange(each.sum())].astype("<u4")
-        cuts = np.append(0, ends)[np.cumsum([0, *map(len, found)])]
+        flat = self.known_ids[np.repeat(self.known_ends[code] - ends + each, each) + np.arange(each.sum())]
+        cuts = np.append(0, ends)[cuts]
         begin, end = (np.array([i], "<u4").tobytes() for i in (self.library.bos_id(), self.library.eos_id()))
         return [begin + flat[low:high].tobytes() + end for low, high in zip(cuts[:-1], cuts[1:])]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ``ids``: pieces joined, byte pieces as UTF-8, without the leading space mark."""
-        plain = self.plain
-        raw = b"".join([plain[i] for i in ids.tolist()])
-        return raw.removeprefix(b" ").decode("utf-8", "replace")
+    def decode(self, rows: list[bytes]) -> list[str]:
+        """The texts of ids: pieces joined, byte pieces as UTF-8, without the leading space mark."""
+        pieces = self.plain.take(pa.array(np.frombuffer(b"".join(rows), "<u4")))
+        ends = np.frombuffer(pieces.buffers()[1], np.int32) if len(pieces) else np.zeros(1, np.int32)
+        cuts = ends[np.cumsum([0, *(len(r) // 4 for r in rows)])].tolist()
+        joined = memoryview(pieces.buffers()[2] or b"")
+        return [bytes(joined[low:high]).removeprefix(b" ").decode("utf-8", "replace") for low, high in zip(cuts, cuts[1:])]
+
+
+def split_units(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """Units of all texts, and how many precede each text: a unit begins with a text or a run of space marks."""
+    starts = np.frombuffer(texts.buffers()[1], np.int32)[:len(texts) + 1]
+    data = texts.buffers()[2] or pa.py_buffer(b"")
+    raw = np.frombuffer(data, np.uint8)[:starts[-1]]
+    first, second, third = SPACE.encode()
+    mark = np.flatnonzero((raw[:-2] == first) & (raw[1:-1] == second) & (raw[2:] == third))
+    is_begin = np.zeros(len(raw), bool)
+    is_begin[mark[np.diff(mark, prepend=-3) != 3]] = True
+    is_begin[starts[:-1][np.diff(starts) > 0]] = True
+    begins = np.flatnonzero(is_begin)
+    offsets = np.append(begins, starts[-1]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(begins), pa.py_buffer(offsets), data), np.searchsorted(begins, starts)
 
 
 def codec_of(model: bytes) -> PieceCodec:
@@ -202,9 +239,8 @@ def piece_decoder(model: bytes) -> Callable[[Column | str], Column]:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        codec = codec_of(model)
-        return pa.array([None if x is None else codec.decode(np.frombuffer(x, "<u4")) for x in ids.to_pylist()],
-                        pa.string())
+        texts = [t for chunk in text_chunks(ids) for t in codec_of(model).decode(chunk.to_pylist())]
+        return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
     return decode
 
@@ -216,9 +252,9 @@ def library_check(model: bytes) -> Callable[[Column | str, Column | str], Column
     def agree(texts: pa.Array, ids: pa.Array) -> pa.Array:
         codec, out = codec_of(model), []
         for text, raw in zip(pc.fill_null(texts, "").to_pylist(), ids.to_pylist()):
-            own = np.frombuffer(raw, "<u4")
-            out.append(codec.library.encode(text, add_bos=True, add_eos=True) == own.tolist()
-                       and codec.library.decode(own.tolist()) == codec.decode(own))
+            own = np.frombuffer(raw, "<u4").tolist()
+            out.append(codec.library.encode(text, add_bos=True, add_eos=True) == own
+                       and codec.library.decode(own) == codec.decode([raw])[0])
         return pa.array(out, pa.bool_())
 
     return agree

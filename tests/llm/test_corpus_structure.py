@@ -150,7 +150,7 @@ def test_shared_agenda_equals_the_library():
     for text, raw in zip(texts, codec.encode(texts), strict=True):
         own = np.frombuffer(raw, "<u4").tolist()
         assert own == codec.library.encode(text, add_bos=True, add_eos=True)
-        assert codec.decode(np.array(own)) == codec.library.decode(own)
+        assert codec.decode([raw])[0] == codec.library.decode(own)
 
 
 def test_close_copies_are_linked_whatever_their_ids(spark):
