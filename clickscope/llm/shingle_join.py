@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ ROUTES, FIRST_ROUTES = 14, 2
 #: Groups with more documents or shingles are dealt into parts of about this size; see ``link_documents``.
 GROUP_SIZE, GROUP_SHINGLES = 2000, 4_000_000
 LEAF, FANOUT = 8, 8
+SETS_AT_ONCE = 500_000
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -66,22 +68,27 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                  pa.array(routes, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "sum", "check", "routes"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compressed texts, which take half the room of their shingle hashes; null without words."""
+    pack = zstandard.ZstdCompressor().compress
     for batch in batches:
         at = 0
         for texts in text_chunks(batch.column(1)):
             keys = batch.column(0).slice(at, len(texts))
             at += len(texts)
-            # Of each hash the 48 leading bits are sent; the smallest differences between long texts still show.
-            sets = [(s >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes() if len(s) else None
-                    for s in shingle_sets(texts)]
-            yield pa.RecordBatch.from_arrays([keys, pa.array(sets, pa.binary())], ["id", "shingles"])
+            packed = [pack(t) if (t := text.strip()) else None for text in texts.cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([keys, pa.array(packed, pa.binary())], ["id", "packed"])
 
 
-def _unpacked(sent: bytes) -> np.ndarray:
-    wide = np.zeros((len(sent) // 6, 8), np.uint8)
-    wide[:, :6] = np.frombuffer(sent, np.uint8).reshape(-1, 6)
-    return wide.view(np.uint64).reshape(-1)
+def _with_sets(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Rows of ``batch`` with shingle sets in place of packed texts, made for about ``SETS_AT_ONCE`` shingles at a time."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    turn = np.cumsum(batch.column("n").to_numpy()) // SETS_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(turn)) + 1).tolist(), batch.num_rows]
+    for low, high in zip(cuts, cuts[1:]):
+        *columns, packed = (c.to_pylist() for c in batch.slice(low, high - low).columns)
+        texts = pa.array([unpack(t) for t in packed], pa.binary()).cast(pa.string())
+        yield from zip(*columns, shingle_sets(texts))
 
 
 class SignatureTree:
@@ -150,12 +157,12 @@ def _group_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(rows) < 2:
             return []
         ids = [r[2] for r in rows]
-        tree = SignatureTree([_unpacked(r[5]) for r in rows], np.array([r[3] for r in rows]))
+        tree = SignatureTree([r[5] for r in rows], np.array([r[3] for r in rows]))
         return [(ids[a], ids[b]) for a, b in tree.links(np.array([r[4] for r in rows]))]
 
     group, found = [], []
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
+        for row in _with_sets(batch):
             if group and group[0][:2] != row[:2]:
                 found += join(group)
                 group = []
@@ -169,11 +176,11 @@ def _group_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _joined(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Links found in the groups ``key, part`` of ``members``, stored.
 
-    Sets take as much room as texts, so they are made when a join needs them, and only for documents in a group.
+    Only texts of documents in a group are sent, compressed, and their sets are made where groups are joined.
     """
-    sets = (texts.where(maybe_among(members.select("id"))("doc_id")).mapInArrow(_sets, "id long, shingles binary")
-            .where("shingles is not null"))
-    links = (members.join(sets, "id").select("key", "part", "id", "n", "label", "shingles")
+    packed = (texts.where(maybe_among(members.select("id"))("doc_id")).mapInArrow(_packed, "id long, packed binary")
+              .where("packed is not null"))
+    links = (members.join(packed, "id").select("key", "part", "id", "n", "label", "packed")
              .repartition("key", "part").sortWithinPartitions("key", "part")
              .mapInArrow(_group_links, "a long, b long"))
     return members.sparkSession.read.parquet(write_scratch(links, "tree-links"))
