@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickscope.operators.auc import roc_auc_value
+from clickscope.plans import passes
 from clickscope.plans.boosting import FAST, SLOW, Fit, fit_early_stopped
 from clickscope.plans.training import (TUNING_RATES, choose_rate, cross_validate, fold_means, holdout_scores,
                                        labelled_rows, fit_preset, split_counts, tune_learning_rate_job)
@@ -58,6 +59,26 @@ def test_fits_in_tasks_and_together_are_equal(spark):
             assert (x.feature == y.feature).all() and (x.cut == y.cut).all() and (x.value == y.value).all()
 
 
+def test_each_level_of_a_large_fit_takes_one_pass(spark, monkeypatch):
+    # Small bounds, so that margins are stored and sent in several shares.
+    monkeypatch.setattr(passes, "STORED_ROUNDS", 2)
+    monkeypatch.setattr(passes, "SENT_MARGINS", 100)
+    rows, visits, visit = folds_of(planted(spark, 1200)), [], passes.Passes.visit
+
+    def counted(self, fits, turn=0, level=0, trees=None, *args, **more):
+        visits.append((turn, level) if trees else None)
+        return visit(self, fits, turn, level, trees, *args, **more)
+
+    monkeypatch.setattr(passes.Passes, "visit", counted)
+    preset = dataclasses.replace(FAST, max_rounds=5, patience=9, max_depth=3)
+    fits = [Fit("a", 1, 0.3, "a"), Fit("b", 0, 0.3, "b")]
+    large, small = (fit_early_stopped(rows, fits, preset, task_rows=n) for n in (0, 10_000))
+    grown = [v for v in visits if v]
+    assert len(grown) == len(set(grown)) <= 5 * 3
+    for name in ("a", "b"):
+        assert [x[2] for x in large[name].curve] == pytest.approx([x[2] for x in small[name].curve], abs=1e-12)
+
+
 def test_scores_follow_the_trees(spark):
     rows = folds_of(planted(spark, 800))
     preset = dataclasses.replace(FAST, max_rounds=4, patience=50, max_depth=3)
