@@ -36,7 +36,7 @@ END = np.uint64(0x5D)
 #: Training tokens for each part that pairs are dealt to, and in how many turns texts are scored and, in each,
 #: pairs looked up (less disk at once).
 PART_TOKENS, TURNS = 1_000_000, 2
-#: A block, which asks for its pairs together, has up to two to the power of this many texts.
+#: A block, whose texts get their sums together, has up to two to the power of this many texts.
 BLOCK_BITS = 8
 
 
@@ -126,7 +126,8 @@ def pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
 
 def _deal(to: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row for each part in ``to``, with lists of the values that go there."""
-    order = np.argsort(to, kind="stable")
+    near = len(to) and int(to.max()) - int(to.min()) < 1 << 16  # short numbers are sorted several times faster
+    order = np.argsort((to - to.min()).astype(np.uint16) if near else to, kind="stable")
     first = _firsts(to[order])
     cuts = pa.array(np.append(first, len(to)), pa.int32())
     signed = (c.view(np.int64) if c.dtype == np.uint64 else c for c in columns.values())
@@ -269,59 +270,47 @@ def fit_katz(training: DataFrame) -> tuple[KatzModel, KatzTables]:
 def _pair_gains(stored: DataFrame, model: KatzModel, pairs: DataFrame) -> DataFrame:
     """``row, gain``: what the seen ones of the pairs in ``asked`` add to the score of a row.
 
-    Texts ask in blocks, once for each distinct pair of a block.  The answers go back to the block, where every
-    text adds up its own, so what is sent grows with the text alone and not with the number of parts.
+    Texts send their pairs to the parts that hold them.  Every part adds up what it has for a text, so that only
+    sums come back, and the sums of all parts meet by blocks of texts.
     """
-    parts = np.uint64(model.parts)
+    parts, last = np.uint64(model.parts), (1 << BLOCK_BITS) - 1
 
     def ask(turn: int) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 pair = pc.list_flatten(batch.column(1)).to_numpy().view(np.uint64)
-                block = np.repeat(batch.column(0).to_numpy(), pc.list_value_length(batch.column(1)).to_numpy())
+                row = np.repeat(batch.column(0).to_numpy(), pc.list_value_length(batch.column(1)).to_numpy())
                 now = pair % parts % np.uint64(TURNS) == turn
-                pair, block = pair[now], block[now]
+                pair, row = pair[now], row[now]
                 if len(pair):
-                    first = _firsts(block)  # texts come in the order of their blocks
-                    found = [np.sort(p) for p in np.split(pair, first[1:])]
-                    found = [p[_firsts(p)] for p in found]
-                    pair, block = np.concatenate(found), np.repeat(block[first], [len(p) for p in found])
-                    yield _deal(pair % parts, pair=pair, block=block)
+                    yield _deal(pair % parts, pair=pair, block=row >> BLOCK_BITS, text=(row & last).astype(np.int16))
 
         return run
 
     def look_up(asked: pa.Table, held: pa.Table) -> pa.Table:
-        (pair, block), (known, gain, place) = _flat(asked, "pair", "block"), _flat(held, "pair", "gain", "place")
+        (pair, block, text), (known, gain, place) = _flat(asked, "pair", "block", "text"), _flat(held, "pair", "gain", "place")
         order = np.argsort(known)
         known, gain = known[order], (gain - model.backoff_logs[place])[order]
         at = nearest(known, pair)
-        seen = known[at] == pair if len(known) else np.zeros(len(pair), bool)
-        answers = _deal(block[seen], pair=pair[seen], gain=gain[at[seen]].astype(float))
-        return pa.Table.from_batches([answers]).rename_columns(["block", "pair", "gain"])
-
-    def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        (pair,), (known, gain) = _flat(texts, "asked"), _flat(answers, "pair", "gain")
-        release_memory()
-        order = np.argsort(known)
-        known, gain = known[order], gain[order]
-        at = nearest(known, pair)
         gains = np.where(known[at] == pair, gain[at], 0.0) if len(known) else np.zeros(len(pair))
-        of = np.repeat(np.arange(len(texts)), pc.list_value_length(texts.column("asked")).to_numpy())
-        return pa.table({"row": texts.column("row"), "gain": np.bincount(of, gains, len(texts)).astype(float)})
+        first = _firsts(block, text)  # the pairs of a text come together
+        sums = _deal(block[first], text=text[first], gain=np.add.reduceat(gains, first) if len(first) else gains)
+        return pa.Table.from_batches([sums]).rename_columns(["block", "text", "gain"])
+
+    def add_up(sums: pa.Table) -> pa.Table:
+        text, gain = _flat(sums, "text", "gain")
+        present = np.unique(text)
+        return pa.table({"row": (sums.column("block")[0].as_py() << BLOCK_BITS) + present.astype(np.int64),
+                         "gain": np.bincount(text, gain)[present]})
 
-    spark, blocks = stored.sparkSession, stored.select(F.shiftright("row", BLOCK_BITS).alias("block"), "row", "asked")
     paths = []
     for turn in range(TURNS):
-        asked = blocks.select("block", "asked").mapInArrow(ask(turn), "part long, pair array<long>, block array<long>")
+        asked = stored.select("row", "asked").mapInArrow(ask(turn), "part long, pair array<long>, block array<long>, text array<short>")
         paths.append(write_scratch(
             asked.groupBy("part").cogroup(pairs.where(F.col("part") % TURNS == turn).groupBy("part"))
-            .applyInArrow(look_up, "block long, pair array<long>, gain array<double>"), "answers"))
-    gains = spark.read.parquet(write_scratch(
-        blocks.groupBy("block").cogroup(spark.read.parquet(*paths).groupBy("block"))
-        .applyInArrow(add_up, "row long, gain double"), "gains"))
-    for path in paths:
-        remove_scratch(spark, path)
-    return gains
+            .applyInArrow(look_up, "block long, text array<short>, gain array<double>")
+            .groupBy("block").applyInArrow(add_up, "row long, gain double"), "gains"))
+    return stored.sparkSession.read.parquet(*paths).groupBy("row").agg(F.sum("gain").alias("gain"))
 
 
 def _score_turn(docs: DataFrame, model: KatzModel, tables: KatzTables, *keep: str) -> str:

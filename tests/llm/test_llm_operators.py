@@ -7,6 +7,7 @@ import math
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -190,6 +191,23 @@ def test_katz_scores(spark, odd, empty, monkeypatch):
     assert katz.score_texts(odd, *nothing, "doc_id").where("score is null").count() == 0
 
 
+def test_katz_scores_store_sums_and_not_pairs(spark, monkeypatch):
+    # Made-up texts of random words, so that nearly all pairs are rare and looked up.
+    rng, sizes, write = np.random.default_rng(4), {"core-scores": 0, "other": 0}, katz.write_scratch
+    docs = spark.createDataFrame([(i, " ".join(map(str, rng.integers(0, 3000, 400)))) for i in range(300)], "doc_id long, text string")
+    monkeypatch.setattr(katz, "MIN_SHARE", 0.02)
+    model, tables = katz.fit_katz(docs)
+
+    def measured(table, label):
+        path = write(table, label)
+        sizes[label if label in sizes else "other"] += sum(f.stat().st_size for f in Path(path.removeprefix("file:")).glob("*.parquet"))
+        return path
+
+    monkeypatch.setattr(katz, "write_scratch", measured)
+    assert katz.score_texts(docs, model, tables, "doc_id").count() == 300
+    assert 0 < sizes["other"] < sizes["core-scores"] / 4
+
+
 def test_classifiers_on_held_out_rows(spark, odd, empty):
     texts = [prose(i, 40) + (" zorpling" if i % 3 == 0 else "") if i % 4 else "*** ".join(prose(i, 40).split())
              for i in range(400)]
