@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscope.llm.text import mix
@@ -19,10 +19,11 @@ def _places(ids: np.ndarray) -> np.ndarray:
     return (mix(ids.astype(np.uint64)) % np.uint64(BITS)).astype(np.int64)
 
 
-def maybe_among(ids: DataFrame) -> Callable[[Column | str], Column]:
-    """A column function that is true for every id in the first column of ``ids``, and for few others.
+def maybe_among(ids: DataFrame) -> Callable[[pa.Array], np.ndarray]:
+    """A function for use inside tasks that is true for every id in the first column of ``ids``, and for few others.
 
     With very many ids it is true more often, so it may save less but never loses a row.  Null ids: false.
+    A task that works on rows in Python anyway calls it there, so no second Python process has to run for it.
     """
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = np.zeros(BITS, bool)
@@ -45,9 +46,8 @@ def maybe_among(ids: DataFrame) -> Callable[[Column | str], Column]:
         marks[row.block] = np.frombuffer(row.marks, np.uint8)
     sent = ids.sparkSession.sparkContext.broadcast(marks.reshape(-1))
 
-    @F.arrow_udf("boolean")
-    def among(values: pa.Array) -> pa.Array:
+    def among(values: pa.Array) -> np.ndarray:
         at = _places(values.fill_null(0).to_numpy(zero_copy_only=False))
-        return pa.array((sent.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool) & values.is_valid().to_numpy(zero_copy_only=False))
+        return (sent.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool) & values.is_valid().to_numpy(zero_copy_only=False)
 
     return among

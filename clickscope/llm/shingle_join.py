@@ -10,7 +10,7 @@ documents are connected already, are left out, and what remains is compared exac
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clickscope.llm.components import connected_components
 from clickscope.llm.idfilter import maybe_among
-from clickscope.llm.text import mix, split_words, text_chunks, window_hashes
+from clickscope.llm.text import mix, release_memory, split_words, text_chunks, window_hashes
 from clickscope.session import write_scratch
 from clickscope.sources.tables import read_table
 
@@ -32,6 +32,8 @@ ROUTES, FIRST_ROUTES = 14, 2
 GROUP_SIZE, GROUP_SHINGLES = 2000, 4_000_000
 LEAF, FANOUT = 8, 8
 SETS_AT_ONCE = 500_000
+#: Text bytes whose shingles are made at once; words and hashes take many times this room.
+SHINGLED_BYTES = 2 << 20
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -54,7 +56,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     odd = mix(np.arange(1, ROUTES + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
         at = 0
-        for texts in text_chunks(batch.column(1)):
+        for texts in text_chunks(batch.column(1), SHINGLED_BYTES):
             keys = batch.column(0).slice(at, len(texts))
             at += len(texts)
             sizes, sums, checks, routes = [], [], [], []
@@ -68,16 +70,19 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                  pa.array(routes, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "sum", "check", "routes"])
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compressed texts, which take half the room of their shingle hashes; null without words."""
-    pack = zstandard.ZstdCompressor().compress
-    for batch in batches:
-        at = 0
-        for texts in text_chunks(batch.column(1)):
-            keys = batch.column(0).slice(at, len(texts))
-            at += len(texts)
-            packed = [pack(t) if (t := text.strip()) else None for text in texts.cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([keys, pa.array(packed, pa.binary())], ["id", "packed"])
+def _packer(wanted: Callable[[pa.Array], np.ndarray]) -> Callable:
+    """Compresses the texts of ``wanted`` ids; they take half the room of their shingle hashes.  Null without words."""
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            batch, at = batch.filter(pa.array(wanted(batch.column(0)))), 0
+            for texts in text_chunks(batch.column(1)):
+                keys = batch.column(0).slice(at, len(texts))
+                at += len(texts)
+                rows = [pack(t) if (t := text.strip()) else None for text in texts.cast(pa.binary()).to_pylist()]
+                yield pa.RecordBatch.from_arrays([keys, pa.array(rows, pa.binary())], ["id", "packed"])
+
+    return packed
 
 
 def _with_sets(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -97,12 +102,14 @@ class SignatureTree:
     def __init__(self, sets: list[np.ndarray], sizes: np.ndarray):
         self.sets, self.sizes = sets, sizes
         bits = 1 << min(16, max(8, int(4 * sizes[-1]).bit_length()))
-        maps = np.zeros((len(sets), bits), bool)
-        for i, s in enumerate(sets):
-            maps[i, s & np.uint64(bits - 1)] = True
+        packed = np.empty((len(sets), bits // 8), np.uint8)
+        for i, s in enumerate(sets):  # one at a time, as a map takes eight times its room before it is packed
+            one = np.zeros(bits, bool)
+            one[s & np.uint64(bits - 1)] = True
+            packed[i] = np.packbits(one)
+        packed = packed.view(np.uint64)
         # A shared bit stands for one shared shingle, plus at most those that collide within a set.
-        extra = sizes - maps.sum(axis=1)
-        packed = np.packbits(maps, axis=1).view(np.uint64)
+        extra = sizes - np.bitwise_count(packed).sum(axis=1, dtype=np.int64)
         low = np.arange(len(sets))
         self.levels = [(low, low + 1, packed, sizes, sizes, extra)]
         while len(self.levels[-1][0]) > 1:
@@ -169,6 +176,7 @@ def _group_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             group.append(row)
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
         found = []
+        release_memory()
     found = join(group)
     yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
@@ -178,7 +186,7 @@ def _joined(members: DataFrame, texts: DataFrame) -> DataFrame:
 
     Only texts of documents in a group are sent, compressed, and their sets are made where groups are joined.
     """
-    packed = (texts.where(maybe_among(members.select("id"))("doc_id")).mapInArrow(_packed, "id long, packed binary")
+    packed = (texts.mapInArrow(_packer(maybe_among(members.select("id"))), "id long, packed binary")
               .where("packed is not null"))
     links = (members.join(packed, "id").select("key", "part", "id", "n", "label", "packed")
              .repartition("key", "part").sortWithinPartitions("key", "part")

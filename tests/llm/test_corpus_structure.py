@@ -4,6 +4,7 @@ All texts here are made up for the tests.
 """
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -164,6 +165,49 @@ def test_close_copies_are_linked_whatever_their_ids(spark):
         assert found == {ids[0]: ids[0], ids[1]: ids[0], ids[2]: ids[2], ids[3]: ids[2]}
 
 
+def test_signatures_take_little_more_room_than_their_bits():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 1 << 63, 16_000, np.uint64)) for _ in range(400)]
+    sets[7] = np.unique(np.concatenate([sets[250][:15_000], sets[7][:100]]))
+    sizes = np.array([len(s) for s in sets])
+    tracemalloc.start()
+    tree = shingle_join.SignatureTree(sets, sizes)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert tree.levels[0][2].nbytes == 400 * 65_536 // 8
+    assert most < 4 * tree.levels[0][2].nbytes
+    assert tree.links(np.arange(400)) == [(7, 250)]
+
+
+def test_fingerprints_are_made_of_few_texts_at_a_time():
+    texts = [" ".join(f"w{(i * 7919 + j) % 5000}" for j in range(2000)) for i in range(700)]
+    batch = pa.record_batch({"doc_id": pa.array(range(700), pa.int64()), "text": texts})
+    tracemalloc.start()
+    rows = sum(len(made) for made in shingle_join._fingerprints(iter([batch])))
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert rows == 700
+    assert most < 4 * batch.nbytes
+
+
+def test_packed_texts_need_one_python_step(spark, monkeypatch):
+    plans = []
+    write = shingle_join.write_scratch
+
+    def watched(table, label):
+        plans.append(table._jdf.queryExecution().optimizedPlan().toString())
+        return write(table, label)
+
+    monkeypatch.setattr(shingle_join, "write_scratch", watched)
+    text = " ".join(f"word{i}" for i in range(100))
+    docs = spark.createDataFrame([(1, text), (2, text + " more"), (3, "else"), (None, text), (4, None)],
+                                 "doc_id long, text string")
+    found = {tuple(r) for r in shingle_join.link_documents(docs).select("doc_id", "component_id").collect()}
+    assert found == {(1, 1), (2, 1), (3, 3), (None, None), (4, 4)}
+    assert any("MapInArrow" in plan for plan in plans)
+    assert not any("ArrowEvalPython" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("extra, linked", [(0, True), (1, False)])
 def test_long_texts_at_the_very_limit(spark, extra, linked):
     # 300,000 shared shingles; with 100,000 others the similarity is exactly 0.75.
